@@ -74,6 +74,16 @@ def money(c: Column, spark_type: str = SUM_MONEY) -> Column:
     return F.round(c, 2).cast(spark_type)
 
 
+def mean(c: Column | str) -> Column:
+    """Mean of the non-null values as exact decimal division (12 places) before any rounding.
+
+    Spark's ``avg`` on decimals rounds at 4 extra places, which a later half-up
+    rounding can turn into a double rounding.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(col), F.count(col).cast("decimal(20,0)"))
+
+
 def sum_if(cond: Column, value: Column) -> Column:
     """Sum of ``value`` over rows meeting ``cond``; null when no row qualifies."""
     return F.sum(F.when(cond, value))

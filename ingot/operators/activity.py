@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.dates import as_date, month_key
-from ingot.functions.numeric import SUM_MONEY, money
+from ingot.functions.numeric import SUM_MONEY, mean, money
 from ingot.operators.common import active_trades
 
 LARGE_TRADE_USD = 5_000_000
@@ -22,9 +22,9 @@ def trade_activity(trades: DataFrame, metals: DataFrame) -> DataFrame:
     agg = rows.groupBy("trade_month", "asset_class", "metal_name", "buy_sell", "trade_type").agg(
         F.count(F.lit(1)).alias("trade_count"),
         money(F.sum("quantity")).alias("total_quantity"),
-        money(F.avg("quantity")).alias("avg_quantity"),
+        money(mean("quantity")).alias("avg_quantity"),
         money(F.sum("notional_usd")).alias("total_notional_usd"),
-        money(F.avg("notional_usd")).alias("avg_notional_usd"),
+        money(mean("notional_usd")).alias("avg_notional_usd"),
     )
     return agg.orderBy(F.col("trade_month").desc(), F.col("total_notional_usd").desc_nulls_last(),
                        "asset_class", "metal_name", "buy_sell", "trade_type")
@@ -36,7 +36,7 @@ def trader_scorecard(trades: DataFrame) -> DataFrame:
         F.count_distinct("symbol").alias("metal_count"),
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("notional_usd").cast(SUM_MONEY).alias("total_notional_usd"),
-        money(F.avg("notional_usd")).alias("avg_notional_usd"),
+        money(mean("notional_usd")).alias("avg_notional_usd"),
         *[F.count_if(F.col("status") == s).alias(s.lower())
           for s in ("Confirmed", "Pending", "Settled", "Cancelled")],
     )
@@ -49,7 +49,7 @@ def monthly_activity(trades: DataFrame) -> DataFrame:
            .groupBy("trade_month", "desk", "buy_sell")
            .agg(F.count(F.lit(1)).alias("trade_count"),
                 money(F.sum("notional_usd")).alias("total_notional_usd"),
-                money(F.avg("notional_usd")).alias("avg_notional_usd")))
+                money(mean("notional_usd")).alias("avg_notional_usd")))
     return agg.orderBy("trade_month", "desk", "buy_sell")
 
 

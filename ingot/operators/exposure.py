@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.dates import as_date, week_key
-from ingot.functions.numeric import SUM_MONEY, SUM_QUANTITY, money, ratio, sum_if
+from ingot.functions.numeric import SUM_MONEY, SUM_QUANTITY, mean, money, ratio, sum_if
 from ingot.operators.common import active_trades, is_buy, is_sell, live_trades, open_trades, signed
 from ingot.sources.feeds import SYMBOLS
 
@@ -118,7 +118,7 @@ def counterparty_exposure(trades: DataFrame) -> DataFrame:
         F.count_distinct("book_id").alias("book_count"),
         F.sum("notional_usd").cast(SUM_MONEY).alias("gross_exposure_usd"),
         F.sum(signed("notional_usd")).cast(SUM_MONEY).alias("net_exposure_usd"),
-        money(F.avg("notional_usd")).alias("avg_trade_usd"),
+        money(mean("notional_usd")).alias("avg_trade_usd"),
         F.max("notional_usd").alias("largest_trade_usd"),
     )
     return agg.orderBy(F.col("gross_exposure_usd").desc_nulls_last(), F.col("counterparty").asc_nulls_last())
@@ -198,7 +198,7 @@ def top_counterparties(trades: DataFrame, n: int = 5) -> DataFrame:
            .groupBy("counterparty")
            .agg(F.sum("notional_usd").cast(SUM_MONEY).alias("gross_notional_usd"),
                 F.count(F.lit(1)).alias("trade_count"),
-                money(F.avg("notional_usd")).alias("avg_trade_usd")))
+                money(mean("notional_usd")).alias("avg_trade_usd")))
     top = agg.orderBy(F.col("gross_notional_usd").desc(), F.col("counterparty").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("gross_notional_usd").desc(), F.col("counterparty").asc()))
     return top.select(rank.cast("int").alias("rank"), "counterparty", "gross_notional_usd", "trade_count",

@@ -70,7 +70,7 @@ def price_moving_average(prices: DataFrame, window: int = 30) -> DataFrame:
     """Mean spot of each row and up to ``window`` − 1 earlier rows of its symbol."""
     frame = _series().rowsBetween(1 - window, 0)
     return prices.select("symbol", "price_date", "spot_price",
-                         F.round(F.avg("spot_price").over(frame), 4).cast("double").alias("moving_average"),
+                         F.round(F.try_divide(F.sum("spot_price").over(frame), F.count("spot_price").over(frame).cast("decimal(20,0)")), 4).cast("double").alias("moving_average"),
                          F.count("spot_price").over(frame).cast("int").alias("obs_count"))
 
 
