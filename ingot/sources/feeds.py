@@ -60,6 +60,7 @@ class Feed:
     date_column: str
     duplicate_id: str | None = None
     extra_output: tuple[str, ...] = field(default=())
+    table_order: tuple[str, ...] = field(default=())
 
     @property
     def data_columns(self) -> tuple[str, ...]:
@@ -67,7 +68,8 @@ class Feed:
 
     @property
     def output_columns(self) -> tuple[str, ...]:
-        return tuple(c.out for c in self.columns) + self.extra_output
+        """Table columns: ``table_order`` when given, else the feed's order, then the extras."""
+        return (self.table_order or tuple(c.out for c in self.columns)) + self.extra_output
 
     @property
     def required_columns(self) -> tuple[str, ...]:
@@ -130,6 +132,7 @@ PRICES = Feed(
     key=("price_date", "symbol"),
     date_column="price_date",
     extra_output=("source_file",),
+    table_order=("price_date", "symbol", "metal", "spot_price", "currency", "unit", "source"),
 )
 
 POSITIONS = Feed(
