@@ -18,7 +18,11 @@ from ingot.sources.feeds import Column as FeedColumn
 from ingot.sources.feeds import Feed
 
 REASON_SEPARATOR = " | "
-_ROW = F.concat(F.lit("Row "), F.col("line_no").cast("string"))
+
+
+def _row() -> Column:
+    """The ``Row i`` prefix of a reason, i being the line's number in its file."""
+    return F.concat(F.lit("Row "), F.col("line_no").cast("string"))
 
 
 def distinct_lines(feed_df: DataFrame) -> DataFrame:
@@ -51,11 +55,11 @@ def failure_reason(col: FeedColumn) -> Column:
     text = trimmed(col.name)
     _, ok = normalised(col)
     failed = F.concat(
-        _ROW, F.lit(f": '{col.name}'='"), F.coalesce(F.col(col.name), F.lit("")),
+        _row(), F.lit(f": '{col.name}'='"), F.coalesce(F.col(col.name), F.lit("")),
         F.lit(f"' failed validator '{col.rule}'"),
     )
     if col.required:
-        empty = F.concat(_ROW, F.lit(f": required field '{col.name}' is empty"))
+        empty = F.concat(_row(), F.lit(f": required field '{col.name}' is empty"))
         return F.when(text.isNull(), empty).when(~ok, failed)
     if col.rule is None:
         return F.lit(None).cast("string")
@@ -84,7 +88,7 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         reasons.append(
             F.when(
                 F.col("line_no") > F.col("_first_line"),
-                F.concat(_ROW, F.lit(f": duplicate {feed.duplicate_id}='"),
+                F.concat(_row(), F.lit(f": duplicate {feed.duplicate_id}='"),
                          F.coalesce(dup_col, F.lit("")), F.lit("'")),
             )
         )
