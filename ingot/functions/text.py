@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space of any kind, including tabs and no-break spaces.
-_EDGE_SPACE = r"^[\s\u00a0\u2000-\u200b\u3000\ufeff]+|[\s\u00a0\u2000-\u200b\u3000\ufeff]+$"
+# White space stripped from both ends of a value: ASCII blanks and controls (space, tab,
+# line feed, vertical tab, form feed, carriage return), the no-break space, the
+# U+2000 to U+200B spaces, the ideographic space and the byte-order mark.
+EDGE_SPACE = (" \t\n\u000b\f\r\u00a0" + "".join(chr(c) for c in range(0x2000, 0x200C))
+              + "\u3000\ufeff")
 
 
 def trimmed(c: Column | str) -> Column:
-    """Strip all surrounding white space; a blank result becomes null."""
+    """Strip all surrounding white space; a blank result becomes null.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends, with
+    no regular expression, and ``nullif`` evaluates it once.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(col, _EDGE_SPACE, "")
-    return F.when(stripped != "", stripped)
+    return F.nullif(F.btrim(col, F.lit(EDGE_SPACE)), F.lit(""))
 
 
 def first_word(c: Column) -> Column:

@@ -2,6 +2,7 @@
 
     python -m ingot.plans.jobs load        --src FEEDS --dest WAREHOUSE [--tables trade_feed,...] [--dry-run] [--reset]
     python -m ingot.plans.jobs daily-risk  --src FEEDS --dest WAREHOUSE --as-of 2024-12-31
+    python -m ingot.plans.jobs breaches    --src FEEDS --dest WAREHOUSE --as-of 2024-12-31
     python -m ingot.plans.jobs export      --src FEEDS --dest EXPORTS
     python -m ingot.plans.jobs stream-prices --landing DIR --dest WAREHOUSE [--checkpoint DIR] [--continuous]
 
@@ -52,6 +53,43 @@ def daily_risk_job(spark: SparkSession, src: str, dest: str, as_of: str | dt.dat
     return positions.desk_pnl_totals(valued)
 
 
+BREACH_KEY = ("breach_date", "breach_type", "book_id", "metal", "counterparty")
+
+
+def append_new_breaches(spark: SparkSession, breaches: DataFrame, path: str) -> DataFrame:
+    """Append the breaches not yet logged for their day; returns the rows appended.
+
+    Rows already in the log match on (breach_date, breach_type, book_id, metal,
+    counterparty) with nulls equal, so re-running a day appends nothing.
+    """
+    fresh = breaches
+    if _exists(spark, path):
+        logged = spark.read.parquet(path).select(*[F.col(c).alias(f"_l_{c}") for c in BREACH_KEY])
+        cond = None
+        for c in BREACH_KEY:
+            term = F.col(c).eqNullSafe(F.col(f"_l_{c}"))
+            cond = term if cond is None else cond & term
+        fresh = breaches.join(logged, cond, "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    fresh.write.mode("append").parquet(path)
+    return fresh
+
+
+def breach_log_job(spark: SparkSession, src: str, dest: str, as_of: str | dt.date = positions.DEFAULT_AS_OF
+                   ) -> DataFrame:
+    """Compute the day's limit breaches and append the new ones to ``dest/breach_log``."""
+    from ingot.operators.limits import breach_log
+    checkpoint_dir(spark, os.path.join(dest.rstrip("/"), "_checkpoints"))
+    t = Tables(spark, src)
+    day = breach_log(t.trades, t.pnl, t.books, t.credit_limits, as_of)
+    return append_new_breaches(spark, day, f"{dest.rstrip('/')}/breach_log")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def export_job(spark: SparkSession, src: str, dest: str) -> None:
     """Write the standard report set and base tables as CSV and JSON under ``dest``."""
     write_reports(standard_reports(Tables(spark, src)), dest)
@@ -70,6 +108,10 @@ def main(argv: list[str] | None = None) -> None:
     risk.add_argument("--src", required=True)
     risk.add_argument("--dest", required=True)
     risk.add_argument("--as-of", default=positions.DEFAULT_AS_OF)
+    breaches = sub.add_parser("breaches")
+    breaches.add_argument("--src", required=True)
+    breaches.add_argument("--dest", required=True)
+    breaches.add_argument("--as-of", default=positions.DEFAULT_AS_OF)
     export = sub.add_parser("export")
     export.add_argument("--src", required=True)
     export.add_argument("--dest", required=True)
@@ -86,6 +128,8 @@ def main(argv: list[str] | None = None) -> None:
         run_etl(spark, args.src, args.dest, RunOptions(tables, args.dry_run, args.reset)).show(truncate=False)
     elif args.job == "daily-risk":
         daily_risk_job(spark, args.src, args.dest, args.as_of).show(truncate=False)
+    elif args.job == "breaches":
+        breach_log_job(spark, args.src, args.dest, args.as_of).show(truncate=False)
     elif args.job == "export":
         export_job(spark, args.src, args.dest)
     else:

@@ -85,6 +85,11 @@ def pnl_history(spark: SparkSession, folder: str) -> DataFrame:
     return positions.pnl_history(t.trades, t.prices)
 
 
+def position_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return positions.position_breaks(t.positions, t.trades)
+
+
 def top_positions(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     valued = positions.mark_to_market(positions.net_positions(t.trades, AS_OF), t.prices)
@@ -252,6 +257,11 @@ def apply_price_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return market.apply_price_overrides(t.prices, t.price_overrides)
 
 
+def price_override_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return market.override_audit(t.prices, t.price_overrides)
+
+
 def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return stats.return_correlation(_t(spark, folder).prices)
 

@@ -1,8 +1,8 @@
 """Load a landed feed into its table: validate, normalise, derive and upsert.
 
-The plan per feed is: drop re-delivered copies of a line, check every rule in one
-projection, derive missing values, then keep the last valid line per key in
-landing order. All of it is lazy; a caller that needs both the table and the
+The plan per feed is: check every rule in one projection, derive missing values,
+then keep the last valid line per key in landing order (re-delivered copies of a
+line collapse there). All of it is lazy; a caller that needs both the table and the
 rejections should persist the checked lines once.
 """
 
@@ -52,14 +52,20 @@ def last_per_key(rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...] =
 
 
 def load_feed(feed_df: DataFrame, feed: Feed) -> LoadResult:
-    """Validate and upsert one landed feed; returns the table and the rejection rows."""
-    lines = distinct_lines(feed_df)
-    checked = check_lines(lines, feed)
+    """Validate and upsert one landed feed; returns the table and the rejection rows.
+
+    Re-delivered copies of a line are identical in every column, so they pass or
+    fail together and collapse in the keep-last-per-key step. The full-width feed
+    is therefore never de-duplicated as a whole: only the rejected lines, and the
+    three narrow columns the line counts need, are made distinct.
+    """
+    checked = check_lines(feed_df, feed)
     rows = typed_rows(checked, feed)
     if feed is TRADES:
         rows = derive_notional(rows)
     table = last_per_key(rows, feed.key).select(*feed.output_columns)
-    return LoadResult(feed, lines, checked, table, rejection_rows(checked, feed))
+    rejected = rejection_rows(distinct_lines(checked.filter(~F.col("_valid"))), feed)
+    return LoadResult(feed, feed_df, checked, table, rejected)
 
 
 def load_trades(trade_feed: DataFrame) -> DataFrame:
@@ -109,7 +115,8 @@ def load_counts(result: LoadResult, target: DataFrame | None = None) -> DataFram
         flagged = result.table.select(*key).join(hits, key, "left")
         inserted = flagged.agg(F.count_if(F.col("_hit").isNull())).scalar()
         updated = flagged.agg(F.count_if(F.col("_hit"))).scalar()
-    counts = result.checked.agg(
+    lines = distinct_lines(result.checked.select("source_file", "line_no", "_valid"))
+    counts = lines.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if("_valid").alias("rows_valid"),
         F.count_if(~F.col("_valid")).alias("rows_rejected"),

@@ -1,7 +1,8 @@
 """Rule-based validation of landed feed lines.
 
 Every rule is a Column expression generated from the feed contract, so a whole
-feed is checked in one projection inside whole-stage code generation. Each line
+feed is checked by a few projections inside whole-stage code generation: each
+value is trimmed, parsed and judged once, and the reason texts read those results. Each line
 keeps the full list of its failures in column order, followed by the duplicate
 check, with the reason texts the rejection log stores.
 """
@@ -30,30 +31,66 @@ def distinct_lines(feed_df: DataFrame) -> DataFrame:
     return feed_df.dropDuplicates(["source_file", "line_no"])
 
 
-def normalised(col: FeedColumn) -> tuple[Column, Column]:
-    """(typed value, passes its rule) for one feed column, read from trimmed text."""
-    text = trimmed(col.name)
+def _text(col: FeedColumn) -> str:
+    return f"_t_{col.name}"
+
+
+def _value(col: FeedColumn) -> str:
+    return f"_v_{col.name}"
+
+
+def _ok(col: FeedColumn) -> str:
+    return f"_ok_{col.name}"
+
+
+def typed_value(col: FeedColumn, text: Column) -> Column:
+    """The normalised, typed value of one feed column from its trimmed text."""
     if col.kind == "symbol":
         value = F.upper(text)
-        return value, value.isin(*col.allowed)
-    if col.kind == "enum":
-        return text, text.isin(*col.allowed)
-    if col.kind == "date":
+    elif col.kind == "date":
         value = parse_date(text)
-        return value, value.isNotNull()
-    if col.kind == "positive":
+    elif col.kind == "positive":
         value = to_number(text, col.spark_type)
-        return value, is_positive_number(text) & value.isNotNull()
-    if col.kind in ("number", "integer"):
+    elif col.kind in ("number", "integer"):
         value = to_number(without_commas(text), col.spark_type)
-        return value, value.isNotNull()
-    return text, F.lit(True)
+    else:
+        value = text
+    return value.cast(col.spark_type)
 
 
-def failure_reason(col: FeedColumn) -> Column:
-    """The rejection text this column gives, or null when it passes."""
+def passes_rule(col: FeedColumn, text: Column, value: Column) -> Column:
+    """True when the column's rule accepts it (a blank value is judged by ``required``)."""
+    if col.kind in ("symbol", "enum"):
+        return (value if col.kind == "symbol" else text).isin(*col.allowed)
+    if col.kind == "positive":
+        return is_positive_number(text) & value.isNotNull()
+    if col.kind in ("date", "number", "integer"):
+        return value.isNotNull()
+    return F.lit(True)
+
+
+def normalised(col: FeedColumn) -> tuple[Column, Column]:
+    """(typed value, passes its rule) for one feed column, read from trimmed text."""
     text = trimmed(col.name)
-    _, ok = normalised(col)
+    value = typed_value(col, text)
+    return value, passes_rule(col, text, value)
+
+
+def with_rule_columns(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add, per feed column, its trimmed text, typed value and rule verdict, each computed once.
+
+    The three are separate projections: Spark does not fold a projection into the
+    next when that would repeat a non-trivial expression, so the trim, the parse
+    and the rule run once per value however often the reasons refer to them.
+    """
+    texts = lines.withColumns({_text(c): trimmed(c.name) for c in feed.columns})
+    values = texts.withColumns({_value(c): typed_value(c, F.col(_text(c))) for c in feed.columns})
+    return values.withColumns({_ok(c): passes_rule(c, F.col(_text(c)), F.col(_value(c))) for c in feed.columns})
+
+
+def failure_reason(col: FeedColumn) -> Column:
+    """The rejection text this column gives, or null when it passes (needs the rule columns)."""
+    text, ok = F.col(_text(col)), F.col(_ok(col))
     failed = F.concat(
         _row(), F.lit(f": '{col.name}'='"), F.coalesce(F.col(col.name), F.lit("")),
         F.lit(f"' failed validator '{col.rule}'"),
@@ -71,34 +108,51 @@ def duplicate_key(raw: Column) -> Column:
     return F.when(trimmed(raw).isNotNull(), raw).otherwise(F.lit(""))
 
 
+def duplicate_lines(lines: DataFrame, id_column: str) -> DataFrame:
+    """(source_file, line_no, _duplicate) of each line whose raw id appeared earlier in its file.
+
+    Works on three narrow columns only: the first line per (file, raw id) is a
+    map-side-combined aggregate, joined back on that key (adaptive execution
+    splits a hot key), and copies of a line are made distinct at the end.
+    """
+    narrow = lines.select("source_file", "line_no", duplicate_key(F.col(id_column)).alias("_dup_key"))
+    firsts = narrow.groupBy("source_file", "_dup_key").agg(F.min("line_no").alias("_first_line"))
+    return (narrow.join(firsts, ["source_file", "_dup_key"])
+            .filter(F.col("line_no") > F.col("_first_line"))
+            .select("source_file", "line_no").distinct()
+            .withColumn("_duplicate", F.lit(True)))
+
+
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Attach ``_reasons`` (array of failure texts) and ``_valid`` to every distinct line.
+    """Attach ``_reasons`` (array of failure texts) and ``_valid`` to every line.
+
+    Copies of a line get the same verdict, so ``lines`` may still hold them.
 
     For feeds with an in-file id, a line whose raw id already appeared earlier in
-    the same file is a duplicate, even if that earlier line was itself rejected.
-    The first line per (file, id) is found by a map-side-combined aggregate joined
-    back on the key, which adaptive execution can split when one file or id is hot.
+    the same file is a duplicate, even if that earlier line was itself rejected
+    (see ``duplicate_lines``). The duplicates are attached by (file, line), a key
+    that spreads evenly; when they are few the planner broadcasts them and the
+    full-width lines are not shuffled for this check at all.
     """
     reasons = [failure_reason(c) for c in feed.columns]
+    staged = with_rule_columns(lines, feed)
     if feed.duplicate_id:
         dup_col = F.col(feed.duplicate_id)
-        keyed = lines.withColumn("_dup_key", duplicate_key(dup_col))
-        firsts = keyed.groupBy("source_file", "_dup_key").agg(F.min("line_no").alias("_first_line"))
-        lines = keyed.join(firsts, ["source_file", "_dup_key"]).drop("_dup_key")
+        staged = staged.join(duplicate_lines(lines, feed.duplicate_id), ["source_file", "line_no"], "left")
         reasons.append(
             F.when(
-                F.col("line_no") > F.col("_first_line"),
+                F.col("_duplicate"),
                 F.concat(_row(), F.lit(f": duplicate {feed.duplicate_id}='"),
                          F.coalesce(dup_col, F.lit("")), F.lit("'")),
             )
         )
-    checked = lines.withColumn("_reasons", F.array_compact(F.array(*reasons)))
+    checked = staged.withColumn("_reasons", F.array_compact(F.array(*reasons)))
     return checked.withColumn("_valid", F.size("_reasons") == 0)
 
 
 def typed_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     """Normalised, typed columns of the valid lines, plus the line-order columns."""
-    cols = [normalised(c)[0].cast(c.spark_type).alias(c.out) for c in feed.columns]
+    cols = [F.col(_value(c)).alias(c.out) for c in feed.columns]
     return checked.filter("_valid").select(*cols, "source_file", "line_no", "landed_at")
 
 

@@ -63,3 +63,13 @@ def test_daily_risk_job_writes_one_day_and_reruns_cleanly(spark, sf_small):
     assert snaps.select("snapshot_date").distinct().count() == 2
     assert snaps.filter(F.col("snapshot_date") == "2024-12-31").count() == \
         reports.mark_to_market(spark, sf_small).count()
+
+
+def test_breach_log_appends_each_breach_once(spark, sf_small):
+    from ingot.plans.jobs import breach_log_job
+    dest = _fresh("breaches")
+    first = breach_log_job(spark, sf_small, dest, "2024-12-31").count()
+    again = breach_log_job(spark, sf_small, dest, "2024-12-31").count()
+    logged = spark.read.parquet(f"{dest}/breach_log")
+    assert again == 0 and logged.count() == first
+    assert _same(logged, reports.breach_log(spark, sf_small))

@@ -104,7 +104,8 @@ def test_last_valid_line_across_files_wins_and_copies_count_once(spark):
     assert len(rows) == 1
     assert rows[0].quantity == Decimal("12.0000") and rows[0].status == "Pending"
     assert rows[0].source_file == "TRD_B2_20240305.csv"
-    assert result.checked.count() == 3
+    assert result.checked.count() == 6
+    assert loader.load_counts(result).first().rows_read == 3
     assert result.rejected.count() == 1
 
 

@@ -105,3 +105,12 @@ def test_normality_tests_use_first_500_returns(prices):
     assert (got["n_obs"] >= 10).all()
     assert got["p_value"].is_monotonic_increasing
     assert set(got["is_normal"]) <= {"Yes", "No"}
+
+
+def test_override_audit_matches_the_applied_prices(spark, sf_small, prices):
+    overrides = Tables(spark, sf_small).price_overrides
+    applied = market.apply_price_overrides(prices, overrides).filter("overridden")
+    audit = market.override_audit(prices, overrides)
+    pairs = applied.select("price_date", "symbol", "override_id", "vendor_price", "spot_price")
+    assert pairs.exceptAll(audit.select("price_date", "symbol", "override_id", "old_price", "new_price")).count() == 0
+    assert audit.count() == applied.count() > 0

@@ -82,3 +82,24 @@ def test_desks_sum_to_firm_total(spark, sf_small):
 def test_price_rows_are_unique_per_day_and_symbol(spark, odd_dir):
     prices = loader.load_feed(spark.read.parquet(f"{odd_dir}/price_feed.parquet"), PRICES).table
     assert prices.groupBy("price_date", "symbol").count().filter("count > 1").count() == 0
+
+
+def test_position_breaks_match_a_direct_comparison_on_one_day(spark, sf_small):
+    t = Tables(spark, sf_small)
+    breaks = positions.position_breaks(t.positions, t.trades).cache()
+    day = breaks.agg(F.max("as_of_date")).first()[0]
+    assert day is not None
+    snap = {(r.book_id, r.symbol): r.q for r in t.positions.filter(F.col("as_of_date") == day)
+            .groupBy("book_id", "symbol").agg(F.sum("net_quantity").alias("q")).collect()}
+    net = {(r.book_id, r.symbol): r.q for r in positions.net_positions(t.trades, day)
+           .groupBy("book_id", "symbol").agg(F.sum("net_quantity").alias("q")).collect()}
+    got = {(r.book_id, r.symbol): r for r in breaks.filter(F.col("as_of_date") == day).collect()}
+    for k in set(snap) | set(net):
+        if k not in net:
+            assert got[k].break_type == "missing_in_trades"
+        elif k not in snap:
+            assert got[k].break_type == "missing_in_snapshot"
+        elif abs(snap[k] - net[k]) > Decimal("0.0001"):
+            assert got[k].break_type == "quantity" and got[k].quantity_diff == snap[k] - net[k]
+        else:
+            assert k not in got or got[k].break_type == "cost"

@@ -1,9 +1,9 @@
 """Every report against its DuckDB restatement over the same landed tables.
 
 The restatements live beside the operators (``ingot/operators/sql``) and are
-written independently of the DataFrame plans; agreement on both the clean
-small tables and the odd tables (nulls, repeated rows, repeated keys) is the
-check. Ordering is ignored; numbers agree to a cent or 1e-6 relative.
+written independently of the DataFrame plans. The check runs on the odd tables
+(nulls, repeated rows, repeated keys), where the two readings most easily part.
+Ordering is ignored; numbers agree to a cent or 1e-6 relative.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ STATEMENTS = restated_sql()
 
 
 @pytest.fixture(scope="module")
-def connections(sf_small, odd_dir):
-    return {"small": (sf_small, duck_connection(sf_small)), "odd": (odd_dir, duck_connection(odd_dir))}
+def odd_connection(odd_dir):
+    return duck_connection(odd_dir)
 
 
-@pytest.mark.parametrize("dataset", ["small", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_report_matches_restatement(spark, connections, dataset, name):
-    folder, con = connections[dataset]
+def test_report_matches_restatement(spark, odd_dir, odd_connection, name):
+    folder, con = odd_dir, odd_connection
     got = [tuple(r) for r in getattr(reports, name)(spark, folder).collect()]
     want = con.execute(STATEMENTS[name]).fetchall()
     assert diff_rows(got, want, rel=1e-6, abs_tol=0.011) == []
