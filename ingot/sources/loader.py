@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from ingot.sources.feeds import FEEDS, LINE_ORDER, PNL, POSITIONS, PRICES, TRADE
 from ingot.sources.validation import (
     check_lines,
     distinct_lines,
+    kept_columns,
     lenient_rows,
     rejection_rows,
     typed_rows,
@@ -34,6 +36,19 @@ class LoadResult:
     table: DataFrame
     rejected: DataFrame
 
+    def persisted(self) -> "LoadResult":
+        """The same load with the checked lines validated once and kept (memory, then disk).
+
+        The table, the rejections and the counts then all read the kept lines, so a
+        job that writes all three validates the feed a single time. Only the columns
+        those outputs need are kept. Lost blocks are recomputed from the lineage.
+        """
+        kept = self.checked.select(*kept_columns(self.feed)).persist(StorageLevel.MEMORY_AND_DISK)
+        return _finish(self.feed, self.lines, kept)
+
+    def unpersist(self) -> None:
+        self.checked.unpersist()
+
 
 def derive_notional(trades: DataFrame) -> DataFrame:
     """Fill a missing notional with quantity × trade price, half-up to cents; keep given ones."""
@@ -51,6 +66,15 @@ def last_per_key(rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...] =
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def _finish(feed: Feed, lines: DataFrame, checked: DataFrame) -> LoadResult:
+    rows = typed_rows(checked, feed)
+    if feed is TRADES:
+        rows = derive_notional(rows)
+    table = last_per_key(rows, feed.key).select(*feed.output_columns)
+    rejected = rejection_rows(distinct_lines(checked.filter(~F.col("_valid"))), feed)
+    return LoadResult(feed, lines, checked, table, rejected)
+
+
 def load_feed(feed_df: DataFrame, feed: Feed) -> LoadResult:
     """Validate and upsert one landed feed; returns the table and the rejection rows.
 
@@ -59,13 +83,7 @@ def load_feed(feed_df: DataFrame, feed: Feed) -> LoadResult:
     is therefore never de-duplicated as a whole: only the rejected lines, and the
     three narrow columns the line counts need, are made distinct.
     """
-    checked = check_lines(feed_df, feed)
-    rows = typed_rows(checked, feed)
-    if feed is TRADES:
-        rows = derive_notional(rows)
-    table = last_per_key(rows, feed.key).select(*feed.output_columns)
-    rejected = rejection_rows(distinct_lines(checked.filter(~F.col("_valid"))), feed)
-    return LoadResult(feed, feed_df, checked, table, rejected)
+    return _finish(feed, feed_df, check_lines(feed_df, feed))
 
 
 def load_trades(trade_feed: DataFrame) -> DataFrame:

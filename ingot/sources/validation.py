@@ -150,6 +150,12 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return checked.withColumn("_valid", F.size("_reasons") == 0)
 
 
+def kept_columns(feed: Feed) -> list[str]:
+    """Columns of checked lines that the table, rejections and counts read."""
+    return (["source_file", "line_no", "landed_at", *feed.data_columns]
+            + [_value(c) for c in feed.columns] + ["_reasons", "_valid"])
+
+
 def typed_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     """Normalised, typed columns of the valid lines, plus the line-order columns."""
     cols = [F.col(_value(c)).alias(c.out) for c in feed.columns]
