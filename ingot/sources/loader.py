@@ -108,7 +108,7 @@ def load_pnl(pnl_feed: DataFrame) -> DataFrame:
 
 def lenient_load(feed_df: DataFrame, feed: Feed) -> DataFrame:
     """Typed read that rejects nothing; used for profiling raw feeds."""
-    return lenient_rows(distinct_lines(feed_df), feed)
+    return distinct_lines(lenient_rows(feed_df, feed), whole_rows=True)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -26,8 +26,15 @@ def _row() -> Column:
     return F.concat(F.lit("Row "), F.col("line_no").cast("string"))
 
 
-def distinct_lines(feed_df: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); re-delivered copies of a line count once."""
+def distinct_lines(feed_df: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """One row per (source_file, line_no); re-delivered copies of a line count once.
+
+    With ``whole_rows`` the rows are made distinct as a whole, a hash aggregate
+    with no sort: copies of a line are identical in every column, so that is the
+    same result for full-width lines at a lower cost.
+    """
+    if whole_rows:
+        return feed_df.distinct()
     return feed_df.dropDuplicates(["source_file", "line_no"])
 
 
@@ -175,6 +182,6 @@ def rejection_rows(checked: DataFrame, feed: Feed) -> DataFrame:
 
 
 def lenient_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every distinct line typed without rejecting anything: unreadable values become null."""
+    """Every given line typed without rejecting anything: unreadable values become null."""
     cols = [normalised(c)[0].cast(c.spark_type).alias(c.out) for c in feed.columns]
     return lines.select(*cols, "source_file", "line_no")
