@@ -1,6 +1,7 @@
 """Scheduled jobs and their command line.
 
     python -m ingot.plans.jobs load        --src FEEDS --dest WAREHOUSE [--tables trade_feed,...] [--dry-run] [--reset]
+    python -m ingot.plans.jobs seed        --src FEEDS --dest WAREHOUSE
     python -m ingot.plans.jobs daily-risk  --src FEEDS --dest WAREHOUSE --as-of 2024-12-31
     python -m ingot.plans.jobs breaches    --src FEEDS --dest WAREHOUSE --as-of 2024-12-31
     python -m ingot.plans.jobs export      --src FEEDS --dest EXPORTS
@@ -25,6 +26,7 @@ from ingot.operators import positions
 from ingot.plans.session import checkpoint_dir, configure
 from ingot.plans.tables import Tables
 from ingot.sources.etl import RunOptions, run_etl
+from ingot.sources.seed import write_dimensions
 from ingot.sources.sinks import standard_reports, write_reports
 
 
@@ -104,6 +106,9 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--tables")
     load.add_argument("--dry-run", action="store_true")
     load.add_argument("--reset", action="store_true")
+    seed = sub.add_parser("seed")
+    seed.add_argument("--src", required=True)
+    seed.add_argument("--dest", required=True)
     risk = sub.add_parser("daily-risk")
     risk.add_argument("--src", required=True)
     risk.add_argument("--dest", required=True)
@@ -126,6 +131,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "load":
         tables = tuple(args.tables.split(",")) if args.tables else None
         run_etl(spark, args.src, args.dest, RunOptions(tables, args.dry_run, args.reset)).show(truncate=False)
+    elif args.job == "seed":
+        t = Tables(spark, args.src)
+        checkpoint_dir(spark, os.path.join(args.dest.rstrip("/"), "_checkpoints"))
+        write_dimensions(t.metals, t.books, args.dest)
     elif args.job == "daily-risk":
         daily_risk_job(spark, args.src, args.dest, args.as_of).show(truncate=False)
     elif args.job == "breaches":

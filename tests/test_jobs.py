@@ -37,6 +37,8 @@ def test_load_is_idempotent_and_audited(spark, odd_dir):
     log = spark.read.parquet(f"{dest}/etl_run_log")
     assert log.select("run_id").distinct().count() == 2 and log.count() == 8
     assert "trade_month" in spark.read.parquet(f"{dest}/trades").columns
+    warnings = spark.read.parquet(f"{dest}/load_warnings")
+    assert warnings.count() == reports.backdated_settlements(spark, odd_dir).count() > 0
 
 
 def test_dry_run_writes_nothing(spark, odd_dir):
@@ -73,3 +75,16 @@ def test_breach_log_appends_each_breach_once(spark, sf_small):
     logged = spark.read.parquet(f"{dest}/breach_log")
     assert again == 0 and logged.count() == first
     assert _same(logged, reports.breach_log(spark, sf_small))
+
+
+def test_seeding_twice_gives_the_same_dimensions(spark, odd_dir):
+    from ingot.sources.seed import write_dimensions
+    from ingot.plans.tables import Tables
+    t = Tables(spark, odd_dir)
+    dest = _fresh("seed")
+    write_dimensions(t.metals, t.books, dest)
+    first = spark.read.parquet(f"{dest}/metals").cache()
+    first.count()
+    write_dimensions(spark.read.parquet(f"{dest}/metals"), spark.read.parquet(f"{dest}/books"), dest)
+    assert _same(first, spark.read.parquet(f"{dest}/metals"))
+    assert spark.read.parquet(f"{dest}/books").count() >= 6 and first.count() >= 8
