@@ -1,9 +1,12 @@
 """Access to a folder of landed feeds and reference tables.
 
 Reports read the loaded tables (trades, price history, positions, daily PnL).
-When a folder holds only the landed feeds, the tables are derived from them with
-the load rules, lazily, so every report's plan starts at the parquet scan and
-Catalyst prunes columns and pushes filters into it.
+When the folder holds a table written by the load job (``trades/``,
+``price_history/``, ``positions/``, ``pnl_daily/``), reports read it directly,
+so a warehouse validated once serves every report. When the folder holds only
+the landed feeds, the tables are derived from them with the load rules, lazily,
+so every report's plan starts at the parquet scan and Catalyst prunes columns
+and pushes filters into it.
 """
 
 from __future__ import annotations
@@ -26,6 +29,16 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def _loaded(self, feed) -> DataFrame | None:
+        """The table the load job wrote into this folder, without its month column, if any."""
+        path = f"{self.folder}/{feed.table}"
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return None
+        return self.spark.read.parquet(path).select(*feed.output_columns)
+
     @cached_property
     def trade_load(self) -> loader.LoadResult:
         return loader.load_feed(self.raw("trade_feed"), TRADES)
@@ -52,19 +65,23 @@ class Tables:
 
     @property
     def trades(self) -> DataFrame:
-        return self.trade_load.table
+        loaded = self._loaded(TRADES)
+        return loaded if loaded is not None else self.trade_load.table
 
     @property
     def prices(self) -> DataFrame:
-        return self.price_load.table
+        loaded = self._loaded(PRICES)
+        return loaded if loaded is not None else self.price_load.table
 
     @property
     def positions(self) -> DataFrame:
-        return self.position_load.table
+        loaded = self._loaded(POSITIONS)
+        return loaded if loaded is not None else self.position_load.table
 
     @property
     def pnl(self) -> DataFrame:
-        return self.pnl_load.table
+        loaded = self._loaded(PNL)
+        return loaded if loaded is not None else self.pnl_load.table
 
     @property
     def metals(self) -> DataFrame:

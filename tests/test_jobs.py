@@ -88,3 +88,12 @@ def test_seeding_twice_gives_the_same_dimensions(spark, odd_dir):
     write_dimensions(spark.read.parquet(f"{dest}/metals"), spark.read.parquet(f"{dest}/books"), dest)
     assert _same(first, spark.read.parquet(f"{dest}/metals"))
     assert spark.read.parquet(f"{dest}/books").count() >= 6 and first.count() >= 8
+
+
+def test_reports_read_a_loaded_warehouse_like_the_feeds(spark, odd_dir):
+    dest = _fresh("warehouse")
+    run_etl(spark, odd_dir, dest)
+    for name in ("metals", "books", "credit_limits", "price_overrides"):
+        os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
+    for report in ("daily_risk_run", "counterparty_breaches", "pnl_explained", "log_returns", "position_kpis"):
+        assert _same(getattr(reports, report)(spark, dest), getattr(reports, report)(spark, odd_dir)), report
