@@ -97,3 +97,18 @@ def test_reports_read_a_loaded_warehouse_like_the_feeds(spark, odd_dir):
         os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
     for report in ("daily_risk_run", "counterparty_breaches", "pnl_explained", "log_returns", "position_kpis"):
         assert _same(getattr(reports, report)(spark, dest), getattr(reports, report)(spark, odd_dir)), report
+
+
+def test_export_writes_every_report_as_csv_and_json(spark, odd_dir):
+    from ingot.plans.jobs import export_job
+    from ingot.plans.tables import Tables
+    from ingot.sources.sinks import report_records, standard_reports
+    dest = _fresh("export")
+    export_job(spark, odd_dir, dest)
+    reports_set = standard_reports(Tables(spark, odd_dir))
+    for name, df in reports_set.items():
+        csv = spark.read.option("header", True).csv(f"{dest}/csv/{name}")
+        assert csv.columns == df.columns and csv.count() == df.count(), name
+        assert spark.read.json(f"{dest}/json/{name}").count() == df.count(), name
+    records = report_records(reports_set)
+    assert records.count() == sum(df.count() for df in reports_set.values())
