@@ -20,6 +20,7 @@ from ingot.sources.validation import (
     check_lines,
     distinct_lines,
     kept_columns,
+    key_sources,
     lenient_rows,
     rejection_rows,
     typed_rows,
@@ -121,19 +122,24 @@ def load_counts(result: LoadResult, target: DataFrame | None = None) -> DataFram
     """One row of load counts for a feed: read, valid, rejected, inserted, updated.
 
     Inserted keys are new to ``target``; updated keys replace a target row. With
-    no target the load starts from an empty table. The key counts join the line
-    counts as scalar subqueries, so no row-level join is planned.
+    no target the load starts from an empty table. Everything is counted from one
+    narrow projection of the checked lines (file, line, verdict and typed key),
+    made distinct once: the table has one row per distinct valid key, so its
+    size needs no second pass through keep-last-per-key. The key counts join the
+    line counts as scalar subqueries, so no row-level join is planned.
     """
     key = list(result.feed.key)
+    keys = [F.col(src).alias(k) for k, src in key_sources(result.feed).items()]
+    lines = result.checked.select("source_file", "line_no", "_valid", *keys).distinct()
+    valid_keys = lines.filter("_valid").select(*key).distinct()
     if target is None:
-        inserted = result.table.agg(F.count(F.lit(1))).scalar()
+        inserted = valid_keys.agg(F.count(F.lit(1))).scalar()
         updated = F.lit(0).cast("bigint")
     else:
         hits = target.select(*key).distinct().withColumn("_hit", F.lit(True))
-        flagged = result.table.select(*key).join(hits, key, "left")
+        flagged = valid_keys.join(hits, key, "left")
         inserted = flagged.agg(F.count_if(F.col("_hit").isNull())).scalar()
         updated = flagged.agg(F.count_if(F.col("_hit"))).scalar()
-    lines = distinct_lines(result.checked.select("source_file", "line_no", "_valid"))
     counts = lines.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if("_valid").alias("rows_valid"),

@@ -157,6 +157,12 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return checked.withColumn("_valid", F.size("_reasons") == 0)
 
 
+def key_sources(feed: Feed) -> dict[str, str]:
+    """Each table key column and the checked-lines column that holds its typed value."""
+    by_out = {c.out: _value(c) for c in feed.columns}
+    return {k: by_out[k] for k in feed.key}
+
+
 def kept_columns(feed: Feed) -> list[str]:
     """Columns of checked lines that the table, rejections and counts read."""
     return (["source_file", "line_no", "landed_at", *feed.data_columns]
