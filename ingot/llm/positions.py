@@ -18,10 +18,11 @@ def number_rows(rows: DataFrame, order: list[str], weight: str | None = None) ->
     Adds ``row`` (gapless from 0) and ``before`` (the sum of ``weight``, by default 1, over all
     earlier rows). Rows are sorted within ranges of ``order``; the driver adds up one total per
     partition, and each partition then counts on from its own start. The sorted rows are
-    checkpointed, so a task that runs again sees the same order.
+    checkpointed, so a task that runs again sees the same order. The unsorted rows are too, as
+    Spark reads them twice, once to choose the ranges.
     """
     rows = rows.select("*", (F.lit(1) if weight is None else F.col(weight)).cast("long").alias("_weight"))
-    rows = cut(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    rows = cut(cut(rows).repartitionByRange(*order).sortWithinPartitions(*order))
     totals = rows.groupBy(F.spark_partition_id().alias("part")).agg(
         F.count("*").alias("n"), F.sum("_weight").alias("weight")).orderBy("part").collect()
     ends = np.cumsum([[0, 0], *[[t["n"], t["weight"]] for t in totals]], axis=0).tolist()
