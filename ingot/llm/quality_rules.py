@@ -19,7 +19,11 @@ from ingot.llm.text import PRINTED, Run, fields, map_texts, mix, runs, sums, win
 
 BUCKETS = 1 << 15
 GRAM_BYTES = 3
-THRESHOLD = -0.25
+THRESHOLD = -0.4
+#: The trusted counts start from so many n-grams spread like the corpus, so few trusted texts say little.
+PRIOR = 10_000
+#: Largest log ratio of one n-gram, so that scores stay alike however large the corpus is.
+LIMIT = 4.0
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -88,8 +92,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray | None:
         return None
     counts = np.zeros((2, BUCKETS))
     counts[:, total["bucket"]] = total[["n", "good"]].to_numpy().T
-    shares = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
+    corpus = (counts[0] + 1) / (counts[0] + 1).sum()
+    target = (counts[1] + PRIOR * corpus) / (counts[1].sum() + PRIOR)
+    return np.clip(np.log(target / corpus), -LIMIT, LIMIT)
 
 
 def apply_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
