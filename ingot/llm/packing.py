@@ -26,8 +26,8 @@ WINDOW = 1024
 END = 0
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker keeps; it starts anew when full (some 50 MB).
-KEPT_WORDS = 300_000
+#: Words whose ids a worker keeps; it starts anew when full (some 40 MB).
+KEPT_WORDS = 200_000
 
 _PIECES = "doc_id {}, start long, length long, ids_crc32 long, doc_tokens long"
 _JOINED_SPACE = re.compile(r" \s")

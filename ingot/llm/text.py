@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes, so words, lines and shingles are found and hashed
 for thousands of documents with a few numpy passes and no loop over rows. Batches are cut into
-runs of a few megabytes, which bounds the memory of a task whatever the texts' lengths are; a
+runs of half a megabyte, which bounds the memory of a task whatever the texts' lengths are; a
 single longer text makes a run of its own.
 """
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
