@@ -49,41 +49,3 @@ def week_key(c: Column) -> Column:
 
 def month_key(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
-
-
-def weekday_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """One row per weekday in the inclusive range, with the date-table attributes.
-
-    Columns: date, year, quarter, month_number, month_label, weekday_name, is_weekend.
-    """
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date")
-    )
-    return days.filter(is_weekday(F.col("date"))).select(
-        "date",
-        F.year("date").alias("year"),
-        F.quarter("date").alias("quarter"),
-        F.month("date").alias("month_number"),
-        F.date_format("date", "MMM yyyy").alias("month_label"),
-        F.date_format("date", "EEEE").alias("weekday_name"),
-        F.lit(False).alias("is_weekend"),
-    )
-
-
-def trading_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date,
-                     business_only: bool = True) -> DataFrame:
-    """Calendar rows between start and end; weekends kept when ``business_only`` is False."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date")
-    )
-    if business_only:
-        days = days.filter(is_weekday(F.col("date")))
-    return days.select(
-        "date",
-        F.year("date").alias("year"),
-        F.quarter("date").alias("quarter"),
-        F.month("date").alias("month_number"),
-        F.date_format("date", "MMM yyyy").alias("month_label"),
-        F.date_format("date", "EEEE").alias("weekday_name"),
-        (~is_weekday(F.col("date"))).alias("is_weekend"),
-    )

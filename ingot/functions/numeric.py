@@ -40,14 +40,21 @@ def is_positive_number(c: Column) -> Column:
     return is_number(c) & (c.try_cast("double") > 0)
 
 
-def half_up(c: Column, dp: int) -> Column:
-    """Round half away from zero (Spark's ``round``) to ``dp`` places."""
-    return F.round(c, dp)
+
+def divided(num: Column, den: Column) -> Column:
+    """num / den with 16 decimal places; null when den is 0 or null.
+
+    Spark keeps only 6 places when it divides wide decimals, and a later half-up
+    rounding could then round twice. Sides of 18 or fewer integer digits are narrowed
+    first, which leaves room for the places; larger ones keep Spark's own result.
+    """
+    narrow = F.try_divide(num.try_cast("decimal(22,4)"), den.try_cast("decimal(22,4)"))
+    return F.coalesce(narrow, F.try_divide(num, den).try_cast("decimal(38,16)"))
 
 
 def ratio(num: Column, den: Column, default: Column | float | None = None) -> Column:
     """num / den; ``default`` (null when None) when den is 0 or null."""
-    q = F.try_divide(num, den)
+    q = divided(num, den)
     if default is None:
         return F.when(den != 0, q)
     dflt = default if isinstance(default, Column) else F.lit(default)
@@ -57,10 +64,9 @@ def ratio(num: Column, den: Column, default: Column | float | None = None) -> Co
 def pct_of_abs(num: Column, den: Column, dp: int | None = 4, default: float | None = None) -> Column:
     """num / abs(den) × 100 as a double, half-up to ``dp`` places when given.
 
-    The division runs in decimal arithmetic when both sides are decimals, so
-    the half-up rounding sees exact digits.
+    The division runs in decimal arithmetic, so the half-up rounding sees exact digits.
     """
-    q = F.try_divide(num * F.lit(100), F.abs(den))
+    q = divided(num * F.lit(100), F.abs(den))
     if dp is not None:
         q = F.round(q, dp)
     q = F.when(den != 0, q.cast("double"))
@@ -87,8 +93,3 @@ def mean(c: Column | str) -> Column:
 def sum_if(cond: Column, value: Column) -> Column:
     """Sum of ``value`` over rows meeting ``cond``; null when no row qualifies."""
     return F.sum(F.when(cond, value))
-
-
-def sum_if_zero(cond: Column, value: Column) -> Column:
-    """Sum of ``value`` over rows meeting ``cond``; 0 when none qualifies."""
-    return F.coalesce(F.sum(F.when(cond, value)), F.lit(0))

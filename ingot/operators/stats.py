@@ -34,13 +34,13 @@ def _daily_returns(prices: DataFrame) -> DataFrame:
     return log_returns(prices).groupBy("price_date", "symbol").agg(F.avg("log_return").alias("r"))
 
 
-def _pair_correlation(returns: DataFrame) -> DataFrame:
+def _pair_correlation(returns: DataFrame, everything: DataFrame) -> DataFrame:
     """Pearson r and the count of shared dates for every ordered symbol pair.
 
     The self-join is on date, so each date pairs at most symbols² rows; the
     pair moments are then a plain grouped aggregate. r is the sample covariance
     over the product of sample deviations, null when either series is constant
-    or fewer than two dates are shared.
+    or fewer than two dates are shared. Every pair of symbols in ``everything`` gets a row.
     """
     a = returns.select("price_date", F.col("symbol").alias("symbol_a"), F.col("r").alias("ra"))
     b = returns.select("price_date", F.col("symbol").alias("symbol_b"), F.col("r").alias("rb"))
@@ -57,12 +57,17 @@ def _pair_correlation(returns: DataFrame) -> DataFrame:
     half = agg.select("symbol_a", "symbol_b", r.alias("_r"), "n_obs")
     mirror = half.filter(F.col("symbol_a") != F.col("symbol_b")).select(
         F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "_r", "n_obs")
-    return half.unionByName(mirror)
+    found = half.unionByName(mirror)
+    symbols = everything.agg(F.collect_set("symbol").alias("_all"))  # a handful of metals
+    every = (symbols.select(F.explode("_all").alias("symbol_a"), "_all")
+             .select("symbol_a", F.explode("_all").alias("symbol_b")))
+    return every.join(found, ["symbol_a", "symbol_b"], "left").fillna(0, ["n_obs"])
 
 
 def return_correlation(prices: DataFrame) -> DataFrame:
     """Pearson correlation of daily log returns for every symbol pair over the dates it shares."""
-    full = _pair_correlation(_daily_returns(prices))
+    returns = _daily_returns(prices)
+    full = _pair_correlation(returns, returns)
     return (full.select("symbol_a", "symbol_b", F.round("_r", 4).alias("correlation"), "n_obs")
             .orderBy("symbol_a", "symbol_b"))
 
@@ -84,7 +89,7 @@ def return_correlation_complete(prices: DataFrame) -> DataFrame:
     n_symbols = rets.agg(F.count_distinct("symbol")).scalar()
     complete = (rets.groupBy("price_date").agg(F.count_distinct("symbol").alias("_k"))
                 .filter(F.col("_k") == n_symbols).select("price_date"))
-    full = _pair_correlation(rets.join(complete, "price_date", "left_semi"))
+    full = _pair_correlation(rets.join(complete, "price_date", "left_semi"), rets)
     return (full.select("symbol_a", "symbol_b", F.round("_r", 4).alias("correlation"), "n_obs",
                         pandas_udf(_p_values, "double")(F.col("_r"), F.col("n_obs")).alias("p_value"))
             .orderBy("symbol_a", "symbol_b"))

@@ -26,7 +26,7 @@ from ingot.operators import positions
 from ingot.plans.session import checkpoint_dir, configure
 from ingot.plans.tables import Tables
 from ingot.sources.etl import RunOptions, run_etl
-from ingot.sources.seed import write_dimensions
+from ingot.sources.seed import write_dimensions, write_reference
 from ingot.sources.sinks import standard_reports, write_reports
 
 
@@ -92,6 +92,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def seed_job(spark: SparkSession, src: str, dest: str) -> None:
+    """Write the dimensions, credit limits and price overrides, so ``dest`` serves every report."""
+    checkpoint_dir(spark, os.path.join(dest.rstrip("/"), "_checkpoints"))
+    t = Tables(spark, src)
+    write_dimensions(t.metals, t.books, dest)
+    write_reference({"credit_limits": t.credit_limits, "price_overrides": t.price_overrides}, dest)
+
+
 def export_job(spark: SparkSession, src: str, dest: str) -> None:
     """Write the standard report set and base tables as CSV and JSON under ``dest``."""
     write_reports(standard_reports(Tables(spark, src)), dest)
@@ -132,9 +140,7 @@ def main(argv: list[str] | None = None) -> None:
         tables = tuple(args.tables.split(",")) if args.tables else None
         run_etl(spark, args.src, args.dest, RunOptions(tables, args.dry_run, args.reset)).show(truncate=False)
     elif args.job == "seed":
-        t = Tables(spark, args.src)
-        checkpoint_dir(spark, os.path.join(args.dest.rstrip("/"), "_checkpoints"))
-        write_dimensions(t.metals, t.books, args.dest)
+        seed_job(spark, args.src, args.dest)
     elif args.job == "daily-risk":
         daily_risk_job(spark, args.src, args.dest, args.as_of).show(truncate=False)
     elif args.job == "breaches":

@@ -20,8 +20,9 @@ from ingot.sources.seed import seed_dimensions as _seed
 AS_OF = "2024-12-31"
 
 
-def _t(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)
+def _t(spark: SparkSession, folder: str | Tables) -> Tables:
+    """A folder of landed feeds, or tables opened by the caller, such as a ``Warehouse``."""
+    return folder if isinstance(folder, Tables) else Tables(spark, folder)
 
 
 # Loads ---------------------------------------------------------------------------------------
@@ -48,7 +49,8 @@ def load_pnl_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    counts = [loader.load_counts(t.load(f.feed)) for f in (TRADES, PRICES, POSITIONS, PNL)]
+    counts = [loader.load_counts(t.load(f.feed)) if t.has(f.feed) else loader.skipped_counts(spark, f)
+              for f in (TRADES, PRICES, POSITIONS, PNL)]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

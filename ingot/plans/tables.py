@@ -1,12 +1,9 @@
-"""Access to a folder of landed feeds and reference tables.
-
-Reports read the loaded tables (trades, price history, positions, daily PnL).
-When the folder holds a table written by the load job (``trades/``,
-``price_history/``, ``positions/``, ``pnl_daily/``), reports read it directly,
-so a warehouse validated once serves every report. When the folder holds only
-the landed feeds, the tables are derived from them with the load rules, lazily,
-so every report's plan starts at the parquet scan and Catalyst prunes columns
-and pushes filters into it.
+"""The tables that reports read, from landed feeds or from a loaded warehouse.
+
+``Tables`` derives the loaded tables (trades, price history, positions, daily PnL)
+from a folder of landed feeds with the load rules, lazily, so every plan starts at
+the parquet scan. ``Warehouse`` reads the tables that the load and seed jobs wrote, so
+a feed validated once serves every report.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.sources import loader
-from ingot.sources.feeds import PNL, POSITIONS, PRICES, TRADES
+from ingot.sources.feeds import PNL, POSITIONS, PRICES, TRADES, Feed
 
 
 class Tables:
@@ -29,15 +26,10 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
-    def _loaded(self, feed) -> DataFrame | None:
-        """The table the load job wrote into this folder, without its month column, if any."""
-        path = f"{self.folder}/{feed.table}"
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return None
-        return self.spark.read.parquet(path).select(*feed.output_columns)
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this feed or reference table."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}.parquet")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     @cached_property
     def trade_load(self) -> loader.LoadResult:
@@ -65,23 +57,19 @@ class Tables:
 
     @property
     def trades(self) -> DataFrame:
-        loaded = self._loaded(TRADES)
-        return loaded if loaded is not None else self.trade_load.table
+        return self.trade_load.table
 
     @property
     def prices(self) -> DataFrame:
-        loaded = self._loaded(PRICES)
-        return loaded if loaded is not None else self.price_load.table
+        return self.price_load.table
 
     @property
     def positions(self) -> DataFrame:
-        loaded = self._loaded(POSITIONS)
-        return loaded if loaded is not None else self.position_load.table
+        return self.position_load.table
 
     @property
     def pnl(self) -> DataFrame:
-        loaded = self._loaded(PNL)
-        return loaded if loaded is not None else self.pnl_load.table
+        return self.pnl_load.table
 
     @property
     def metals(self) -> DataFrame:
@@ -98,3 +86,29 @@ class Tables:
     @property
     def price_overrides(self) -> DataFrame:
         return self.raw("price_overrides")
+
+
+class Warehouse(Tables):
+    """The tables written by the load and seed jobs under one folder."""
+
+    def _written(self, feed: Feed) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{feed.table}").select(*feed.output_columns)
+
+    def raw(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    @property
+    def trades(self) -> DataFrame:
+        return self._written(TRADES)
+
+    @property
+    def prices(self) -> DataFrame:
+        return self._written(PRICES)
+
+    @property
+    def positions(self) -> DataFrame:
+        return self._written(POSITIONS)
+
+    @property
+    def pnl(self) -> DataFrame:
+        return self._written(PNL)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,21 +33,21 @@ class LoadResult:
     feed: Feed
     lines: DataFrame
     checked: DataFrame
-    table: DataFrame
+    stored: DataFrame
     rejected: DataFrame
 
-    def persisted(self) -> "LoadResult":
-        """The same load with the checked lines validated once and kept (memory, then disk).
+    @property
+    def table(self) -> DataFrame:
+        """The table's own columns, without the ones that tell where a row came from."""
+        return self.stored.select(*self.feed.output_columns)
 
-        The table, the rejections and the counts then all read the kept lines, so a
-        job that writes all three validates the feed a single time. Only the columns
-        those outputs need are kept. Lost blocks are recomputed from the lineage.
-        """
-        kept = self.checked.select(*kept_columns(self.feed)).persist(StorageLevel.MEMORY_AND_DISK)
-        return _finish(self.feed, self.lines, kept)
+    def validated(self) -> "LoadResult":
+        """The same load with the feed validated once, into the shared checkpoint folder.
 
-    def unpersist(self) -> None:
-        self.checked.unpersist()
+        The table, the rejections and the counts then all read the checked lines. Only
+        the columns those outputs need are written.
+        """
+        return _finish(self.feed, self.lines, self.checked.select(*kept_columns(self.feed)).checkpoint())
 
 
 def derive_notional(trades: DataFrame) -> DataFrame:
@@ -67,13 +66,18 @@ def last_per_key(rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...] =
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def stored_columns(feed: Feed) -> list[str]:
+    """The columns of a written table: its own, then the landing order that decides between loads."""
+    return [*feed.output_columns, *[c for c in LINE_ORDER if c not in feed.output_columns]]
+
+
 def _finish(feed: Feed, lines: DataFrame, checked: DataFrame) -> LoadResult:
     rows = typed_rows(checked, feed)
     if feed is TRADES:
         rows = derive_notional(rows)
-    table = last_per_key(rows, feed.key).select(*feed.output_columns)
+    stored = last_per_key(rows, feed.key).select(*stored_columns(feed))
     rejected = rejection_rows(distinct_lines(checked.filter(~F.col("_valid"))), feed)
-    return LoadResult(feed, lines, checked, table, rejected)
+    return LoadResult(feed, lines, checked, stored, rejected)
 
 
 def load_feed(feed_df: DataFrame, feed: Feed) -> LoadResult:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ingot.plans import reports
-from ingot.plans.jobs import daily_risk_job
+from ingot.plans.jobs import daily_risk_job, seed_job
+from ingot.plans.session import JOB_CONF, configure
+from ingot.plans.tables import Warehouse
 from ingot.sources.etl import RunOptions, run_etl
+from tests.conftest import feed_frame, trade_line
 
 
 def _fresh(name: str) -> str:
@@ -93,10 +98,42 @@ def test_seeding_twice_gives_the_same_dimensions(spark, odd_dir):
 def test_reports_read_a_loaded_warehouse_like_the_feeds(spark, odd_dir):
     dest = _fresh("warehouse")
     run_etl(spark, odd_dir, dest)
-    for name in ("metals", "books", "credit_limits", "price_overrides"):
-        os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
+    seed_job(spark, odd_dir, dest)
+    loaded = Warehouse(spark, dest)
     for report in ("daily_risk_run", "counterparty_breaches", "pnl_explained", "log_returns", "position_kpis"):
-        assert _same(getattr(reports, report)(spark, dest), getattr(reports, report)(spark, odd_dir)), report
+        assert _same(getattr(reports, report)(spark, loaded), getattr(reports, report)(spark, odd_dir)), report
+
+
+@pytest.fixture
+def job_settings(spark):
+    """The session settings of the real jobs, put back afterwards."""
+    before = {k: spark.conf.get(k, None) for k in JOB_CONF}
+    configure(spark)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def _load(spark, dest, day, lines, **options):
+    """Load one made-up trade file that landed on the given day of January 2025."""
+    src = _fresh("feed")
+    feed = feed_frame(spark, "trade_feed", [(f"TRD_{day}.csv", dt.datetime(2025, 1, day), lines)])
+    feed.write.parquet(f"{src}/trade_feed.parquet")
+    run_etl(spark, src, dest, RunOptions(tables=("trades",), **options))
+    return {(r.trade_id, str(r.trade_date), r.status) for r in spark.read.parquet(f"{dest}/trades").collect()}
+
+
+def test_amended_trades_move_and_never_revert(spark, job_settings):
+    dest = _fresh("amend")
+    first = [trade_line(trade_id="T1", trade_date="2024-12-02", settlement_date="2024-12-04"),
+             trade_line(trade_id="T2", trade_date="2024-06-03", settlement_date="2024-06-05")]
+    amended = [trade_line(trade_id="T1", trade_date="2024-06-10", settlement_date="2024-06-12", status="Cancelled")]
+    assert len(_load(spark, dest, 1, first)) == 2
+    want = {("T1", "2024-06-10", "Cancelled"), ("T2", "2024-06-03", "Confirmed")}
+    assert _load(spark, dest, 2, amended) == want
+    assert _load(spark, dest, 1, first) == want
+    only = [trade_line(trade_id="T3")]
+    assert _load(spark, dest, 3, only, reset=True) == {("T3", "2024-03-01", "Confirmed")}
 
 
 def test_export_writes_every_report_as_csv_and_json(spark, odd_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import math
 
 import numpy as np
@@ -114,3 +116,12 @@ def test_override_audit_matches_the_applied_prices(spark, sf_small, prices):
     pairs = applied.select("price_date", "symbol", "override_id", "vendor_price", "spot_price")
     assert pairs.exceptAll(audit.select("price_date", "symbol", "override_id", "old_price", "new_price")).count() == 0
     assert audit.count() == applied.count() > 0
+
+
+def test_percentages_are_rounded_once(spark):
+    from ingot.functions.numeric import pct_of_abs, ratio
+    sides = spark.sql("select cast(1234.496 as decimal(38,6)) a, cast(-1000000 as decimal(38,6)) b, 1 c, 3 d")
+    row = sides.select(pct_of_abs(F.col("a"), F.col("b")).alias("pct"), ratio(F.col("c"), F.col("d")).alias("third"),
+                       ratio(F.col("c"), F.col("d") - 3).alias("none")).first()
+    assert row.pct == 0.1234 and abs(float(row.third) - 1 / 3) < 1e-15 and row.none is None
+
