@@ -9,9 +9,9 @@ with a chance equal to their weighted Jaccard similarity, without bias. Points a
 to a time at which nearly every component is filled; texts with a gap go on from there.
 
 Signatures are cut into bands. Texts that agree in a band share a bucket, and every text is
-compared with a few hubs of each of its buckets instead of with all others, which keeps the pairs
+compared with two hubs of each of its buckets instead of with all others, which keeps the pairs
 linear in the bucket's size. Pairs are verified on the whole texts, and verified links are joined
-into classes.
+into classes. Classes that still share a bucket are then compared once more with each other's hubs.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 5
 SIZE = BANDS * ROWS_PER_BAND
-#: A bucket's hubs are its members nearest to these numbers by exclusive or; 0 gives the smallest.
-HUB_KEYS = (0, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
 
 _LEVEL = np.uint64(0xA0761D6478BD642F)
 _LEVELS = mix(np.arange(64, dtype=np.uint64) * _LEVEL)
@@ -121,14 +119,45 @@ def overlap(part: pa.RecordBatch) -> np.ndarray:
     return shared / np.maximum(totals[0] + totals[1] - shared, 1)
 
 
-def _candidates(banded: DataFrame) -> DataFrame:
-    """Pairs of a text (``a``) and a hub (``b``) of one of its buckets."""
-    node = F.col("node")
-    hubs = [F.min(node.bitwiseXOR(F.lit(k))).bitwiseXOR(F.lit(k)).alias(f"hub{i}") for i, k in enumerate(HUB_KEYS)]
-    buckets = (banded.groupBy("band").agg(F.max("node").alias("last"), *hubs).where("last <> hub0")
-               .select("band", F.array_distinct(F.array(*[f"hub{i}" for i in range(len(hubs))])).alias("hubs")))
-    pairs = banded.join(buckets, "band").select("node", F.explode("hubs").alias("hub")).where("node <> hub")
-    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+def _pairs(a: str, b: str):
+    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+
+
+def _shared_buckets(banded: DataFrame) -> DataFrame:
+    """The members (``node``) of buckets that hold several texts, each with the bucket's hubs.
+
+    The hubs are a bucket's smallest member and the one nearest to the bucket's own hash by exclusive
+    or. The second differs from bucket to bucket, so a text of a large group meets many others.
+    """
+    node, band = F.col("node"), F.col("band")
+    buckets = (banded.groupBy("band").agg(F.min(node).alias("first"), F.max(node).alias("last"),
+                                          F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("other"))
+               .where("first <> last").select("band", F.array_distinct(F.array("first", "other")).alias("hubs")))
+    return banded.join(buckets, "band")
+
+
+def _bridges(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of a text and a hub of another class in the same bucket.
+
+    Each bucket's outermost classes, by label, each put forward one member that differs by bucket.
+    """
+    known = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    node, band = F.col("node"), F.col("band")
+    heads = known.groupBy("band", "label").agg(F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("head"))
+    hubs = (heads.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+            .select("band", F.explode(F.array("low", "high")).alias("label")).join(heads, ["band", "label"])
+            .select("band", F.col("label").alias("of"), "head"))
+    return known.join(hubs, "band").where("label <> of").select(*_pairs("node", "head")).distinct()
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose whole texts are similar enough."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = cut(docs.select("doc_id", "text").join(small(used), "doc_id", "left_semi"))
+    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
+    return map_texts(both, lambda part: {"similarity": overlap(part)}, fields(("similarity", T.DoubleType())),
+                     keep=["a", "b"], also=["other"]).where(F.col("similarity") >= SIMILARITY)
 
 
 def find_classes(docs: DataFrame) -> DataFrame:
@@ -148,17 +177,19 @@ def find_classes(docs: DataFrame) -> DataFrame:
     signed = signed.join(copies, "digest", "left").select(
         "doc_id", F.coalesce("node", "doc_id").alias("node"), "bands")
     banded = signed.where("doc_id = node").select("node", F.explode("bands").alias("band"))
-    pairs = cut(_candidates(banded))
-
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = cut(docs.select("doc_id", "text").join(small(used), "doc_id", "left_semi"))
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
-    links = map_texts(both, lambda part: {"similarity": overlap(part)}, fields(("similarity", T.DoubleType())),
-                      keep=["a", "b"], also=["other"]).where(F.col("similarity") >= SIMILARITY)
-    labels = components(links)
-    return (signed.join(labels, "node", "left")
-            .select("doc_id", F.coalesce("label", "node").alias("class_id")))
+    members = cut(_shared_buckets(banded))
+    pairs = cut(members.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
+                .select(*_pairs("node", "hub")).distinct())
+    labels = components(_verified(docs, pairs))
+
+    # Large groups may still be in parts: compare across the classes that share a bucket.
+    bridges = _verified(docs, cut(_bridges(members, labels).join(pairs, ["a", "b"], "left_anti")))
+    for end in ("a", "b"):
+        bridges = (bridges.join(labels.withColumnRenamed("node", end), end, "left")
+                   .withColumn(end, F.coalesce("label", end)).drop("label"))
+    joined = components(bridges).select(F.col("node").alias("part"), F.col("label").alias("whole"))
+    signed = signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("part"))
+    return signed.join(joined, "part", "left").select("doc_id", F.coalesce("whole", "part").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
