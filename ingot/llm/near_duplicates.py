@@ -9,7 +9,7 @@ with a chance equal to their weighted Jaccard similarity, without bias. Points a
 to a time at which nearly every component is filled; texts with a gap go on from there.
 
 Signatures are cut into bands. Texts that agree in a band share a bucket, and every text is
-compared with two hubs of each of its buckets instead of with all others, which keeps the pairs
+compared with three hubs of each of its buckets instead of with all others, which keeps the pairs
 linear in the bucket's size. Pairs are verified on the whole texts, and verified links are joined
 into classes. Classes that still share a bucket are then compared once more with each other's hubs.
 """
@@ -126,13 +126,14 @@ def _pairs(a: str, b: str):
 def _shared_buckets(banded: DataFrame) -> DataFrame:
     """The members (``node``) of buckets that hold several texts, each with the bucket's hubs.
 
-    The hubs are a bucket's smallest member and the one nearest to the bucket's own hash by exclusive
-    or. The second differs from bucket to bucket, so a text of a large group meets many others.
+    The hubs are a bucket's smallest member and the ones nearest to and farthest from the bucket's own
+    hash by exclusive or. Those two differ from bucket to bucket, so a text of a large group meets many others.
     """
     node, band = F.col("node"), F.col("band")
     buckets = (banded.groupBy("band").agg(F.min(node).alias("first"), F.max(node).alias("last"),
-                                          F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("other"))
-               .where("first <> last").select("band", F.array_distinct(F.array("first", "other")).alias("hubs")))
+                                          F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("near"),
+                                          F.max(node.bitwiseXOR(band)).bitwiseXOR(band).alias("far"))
+               .where("first <> last").select("band", F.array_distinct(F.array("first", "near", "far")).alias("hubs")))
     return banded.join(buckets, "band")
 
 
