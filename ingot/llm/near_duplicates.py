@@ -11,7 +11,8 @@ to a time at which nearly every component is filled; texts with a gap go on from
 Signatures are cut into bands. Texts that agree in a band share a bucket, and every text is
 compared with three hubs of each of its buckets instead of with all others, which keeps the pairs
 linear in the bucket's size. Pairs are verified on the whole texts, and verified links are joined
-into classes. Classes that still share a bucket are then compared once more with each other's hubs.
+into classes. This goes hub by hub, so texts that are already in one class are not compared again.
+Classes that still share a bucket are then compared once more with each other's hubs.
 """
 
 from __future__ import annotations
@@ -119,21 +120,18 @@ def overlap(part: pa.RecordBatch) -> np.ndarray:
     return shared / np.maximum(totals[0] + totals[1] - shared, 1)
 
 
-def _pairs(a: str, b: str):
-    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-
-
 def _shared_buckets(banded: DataFrame) -> DataFrame:
     """The members (``node``) of buckets that hold several texts, each with the bucket's hubs.
 
-    The hubs are a bucket's smallest member and the ones nearest to and farthest from the bucket's own
-    hash by exclusive or. Those two differ from bucket to bucket, so a text of a large group meets many others.
+    The hubs are a bucket's smallest member (``first``) and the ones nearest to and farthest from the
+    bucket's own hash by exclusive or. Those two differ from bucket to bucket, so a text of a large
+    group meets many others.
     """
     node, band = F.col("node"), F.col("band")
     buckets = (banded.groupBy("band").agg(F.min(node).alias("first"), F.max(node).alias("last"),
                                           F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("near"),
                                           F.max(node.bitwiseXOR(band)).bitwiseXOR(band).alias("far"))
-               .where("first <> last").select("band", F.array_distinct(F.array("first", "near", "far")).alias("hubs")))
+               .where("first <> last").drop("last"))
     return banded.join(buckets, "band")
 
 
@@ -142,13 +140,13 @@ def _bridges(members: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each bucket's outermost classes, by label, each put forward one member that differs by bucket.
     """
-    known = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    node, band = F.col("node"), F.col("band")
-    heads = known.groupBy("band", "label").agg(F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("head"))
-    hubs = (heads.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-            .select("band", F.explode(F.array("low", "high")).alias("label")).join(heads, ["band", "label"])
-            .select("band", F.col("label").alias("of"), "head"))
-    return known.join(hubs, "band").where("label <> of").select(*_pairs("node", "head")).distinct()
+    known = members.join(labels, "node").select("band", "node", "label")
+    draw = F.xxhash64("band")
+    heads = known.groupBy("band", "label").agg(F.min(F.col("node").bitwiseXOR(draw)).bitwiseXOR(draw).alias("head"))
+    low, high = (f(F.struct("label", "head")) for f in (F.min, F.max))
+    hubs = (heads.groupBy("band").agg(low.alias("low"), high.alias("high")).where("low.label <> high.label")
+            .select("band", F.explode(F.array("low", "high")).alias("hub")))
+    return known.join(hubs, "band").where("label <> hub.label").select("node", F.col("hub.head").alias("hub"))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -158,7 +156,21 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
     return map_texts(both, lambda part: {"similarity": overlap(part)}, fields(("similarity", T.DoubleType())),
-                     keep=["a", "b"], also=["other"]).where(F.col("similarity") >= SIMILARITY)
+                     keep=pairs.columns, also=["other"]).where(F.col("similarity") >= SIMILARITY)
+
+
+def _join_classes(docs: DataFrame, pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` after joining the classes of all ``pairs`` of a node and a hub that are similar enough.
+
+    Pairs within one class are not compared, as a link between them would change nothing.
+    """
+    pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).where("a <> b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_class")), end)
+    links = _verified(docs, cut(pairs.where("a_class <> b_class")))
+    joined = components(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("whole"))
+    return cut(labels.join(joined, "label", "left").select("node", F.coalesce("whole", "label").alias("label")))
 
 
 def find_classes(docs: DataFrame) -> DataFrame:
@@ -179,18 +191,12 @@ def find_classes(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("node", "doc_id").alias("node"), "bands")
     banded = signed.where("doc_id = node").select("node", F.explode("bands").alias("band"))
     members = cut(_shared_buckets(banded))
-    pairs = cut(members.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
-                .select(*_pairs("node", "hub")).distinct())
-    labels = components(_verified(docs, pairs))
 
-    # Large groups may still be in parts: compare across the classes that share a bucket.
-    bridges = _verified(docs, cut(_bridges(members, labels).join(pairs, ["a", "b"], "left_anti")))
-    for end in ("a", "b"):
-        bridges = (bridges.join(labels.withColumnRenamed("node", end), end, "left")
-                   .withColumn(end, F.coalesce("label", end)).drop("label"))
-    joined = components(bridges).select(F.col("node").alias("part"), F.col("label").alias("whole"))
-    signed = signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("part"))
-    return signed.join(joined, "part", "left").select("doc_id", F.coalesce("whole", "part").alias("class_id"))
+    labels = cut(members.select("node", F.col("node").alias("label")).distinct())
+    labels = _join_classes(docs, members.select("node", F.col("first").alias("hub")), labels)
+    labels = _join_classes(docs, members.select("node", F.explode(F.array("near", "far")).alias("hub")), labels)
+    labels = _join_classes(docs, _bridges(members, labels), labels)  # large groups may still be in parts
+    return signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
