@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 from ingot.llm.text import fields, map_texts
 
 ALLOW, BLOCK = "allow", "block"
-#: Host names of gambling, pharmacy spam, advertising and adult sites.
+#: Host names of gambling, pharmacy spam, advertising, adult and link-farm sites.
 UNWANTED = tuple(f"*{word}**" for word in (
     "casino", "free-bets", "betting", "poker", "jackpot", "cheap-pills", "viagra", "ads-track", "adserver",
-    "doubleclick", "porn", "xxx"))
+    "doubleclick", "porn", "xxx", "spam-farm", "link-farm")) + ("adult-**", "*.adult-**")
 
 
 class SiteRule(NamedTuple):

@@ -130,12 +130,14 @@ def test_wildcards_match_regular_expressions():
 def test_the_longest_site_rule_decides(spark):
     rules = [SiteRule("allow", "org", "/"), SiteRule("block", "example.org", "/en/1")]
     urls = ["https://A.Example.org/en/17?q#f", "http://example.org/es", "http://org/x", "http://borg/x", "http://example.org",
-            "http://x.com/a.org/", "http://free-casino.net/", "http://safe.net/casino", None, "no scheme", "http://", "x://y.org:80/"]
+            "http://x.com/a.org/", "http://free-casino.net/", "http://safe.net/casino", None, "no scheme", "http://", "x://y.org:80/",
+            "http://m.adult-x.net/", "http://young-adult-books.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "1 as host", "2 as verdict")
     found = [(r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules).orderBy("page_id").collect()]
     assert found == [
         ("a.example.org", "/en/17", "example.org/en/1", "block"), ("example.org", "/es", "org/", "allow"),
         ("org", "/x", "org/", "allow"), ("borg", "/x", None, "allow"), ("example.org", "", None, "allow"),
         ("x.com", "/a.org/", None, "allow"), ("free-casino.net", "/", None, "block"), ("safe.net", "/casino", None, "allow"),
-        ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("y.org:80", "/", None, "allow")]
+        ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("y.org:80", "/", None, "allow"),
+        ("m.adult-x.net", "/", None, "block"), ("young-adult-books.net", "/", None, "allow")]
     assert judge_urls(pages.where("false"), rules).count() == 0
