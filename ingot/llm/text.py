@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 RUN_BYTES = 1 << 19
+#: Most bytes that Spark hands to a Python worker at once. Its default of 64 MB costs several copies a task.
+BATCH_BYTES = 4 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -179,8 +181,10 @@ def map_texts(docs: DataFrame, add: Callable[[pa.RecordBatch], dict[str, pa.Arra
 
     ``add`` gets a slice of rows and returns the arrays of the ``added`` columns. ``keep`` names
     the input columns to return (by default all) and ``also`` more columns that ``add`` reads. An
-    input column that has the name of an added one gives way to it.
+    input column that has the name of an added one gives way to it. Sets the session's Arrow batches
+    to ``BATCH_BYTES``.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     new = {f.name for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
     read = docs.select(*kept, *[c for c in [text, *(also or [])] if c not in kept])
