@@ -121,20 +121,31 @@ def overlap(part: pa.RecordBatch) -> np.ndarray:
 
 
 def _shared_buckets(banded: DataFrame) -> DataFrame:
-    """The members (``node``) of buckets that hold several texts, each with the bucket's hubs.
-
-    The hubs are a bucket's smallest member (``first``) and the ones nearest to and farthest from the
-    bucket's own hash by exclusive or. Those two differ from bucket to bucket, so a text of a large
-    group meets many others.
-    """
-    node, band = F.col("node"), F.col("band")
-    buckets = (banded.groupBy("band").agg(F.min(node).alias("first"), F.max(node).alias("last"),
-                                          F.min(node.bitwiseXOR(band)).bitwiseXOR(band).alias("near"),
-                                          F.max(node.bitwiseXOR(band)).bitwiseXOR(band).alias("far"))
+    """The members (``node``) of buckets that hold several texts, each with the bucket's smallest (``first``)."""
+    buckets = (banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                .where("first <> last").drop("last"))
     return banded.join(buckets, "band")
 
 
+def _across(known: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs of a text and those of its buckets' two hubs (``one``, ``two``) that are in other classes."""
+    met = known.join(hubs.where("mixed"), "band")
+    return (met.select("node", "label", F.explode(F.array("one", "two")).alias("hub"))
+            .where("label <> hub.label").select("node", F.col("hub.node").alias("hub")))
+
+
+def _varied_hubs(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of a text and a hub of another class in the same bucket.
+
+    The hubs are the members nearest to and farthest from the bucket's own hash by exclusive or.
+    They differ from bucket to bucket, so a text of a large group meets many others.
+    """
+    known = members.join(labels, "node").select("band", "node", "label")
+    placed = F.struct(F.col("node").bitwiseXOR(F.col("band")).alias("place"), "node", "label")
+    return _across(known, known.groupBy("band").agg(
+        F.min(placed).alias("one"), F.max(placed).alias("two"), (F.min("label") < F.max("label")).alias("mixed")))
+
+
 def _bridges(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of a text and a hub of another class in the same bucket.
 
@@ -142,11 +153,10 @@ def _bridges(members: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = members.join(labels, "node").select("band", "node", "label")
     draw = F.xxhash64("band")
-    heads = known.groupBy("band", "label").agg(F.min(F.col("node").bitwiseXOR(draw)).bitwiseXOR(draw).alias("head"))
-    low, high = (f(F.struct("label", "head")) for f in (F.min, F.max))
-    hubs = (heads.groupBy("band").agg(low.alias("low"), high.alias("high")).where("low.label <> high.label")
-            .select("band", F.explode(F.array("low", "high")).alias("hub")))
-    return known.join(hubs, "band").where("label <> hub.label").select("node", F.col("hub.head").alias("hub"))
+    heads = known.groupBy("band", "label").agg(F.min(F.col("node").bitwiseXOR(draw)).bitwiseXOR(draw).alias("node"))
+    head = F.struct("label", "node")
+    return _across(known, heads.groupBy("band").agg(
+        F.min(head).alias("one"), F.max(head).alias("two"), (F.min("label") < F.max("label")).alias("mixed")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -194,7 +204,7 @@ def find_classes(docs: DataFrame) -> DataFrame:
 
     labels = cut(members.select("node", F.col("node").alias("label")).distinct())
     labels = _join_classes(docs, members.select("node", F.col("first").alias("hub")), labels)
-    labels = _join_classes(docs, members.select("node", F.explode(F.array("near", "far")).alias("hub")), labels)
+    labels = _join_classes(docs, _varied_hubs(members, labels), labels)
     labels = _join_classes(docs, _bridges(members, labels), labels)  # large groups may still be in parts
     return signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class_id"))
 
