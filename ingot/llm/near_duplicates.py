@@ -131,7 +131,8 @@ def _across(known: DataFrame, hubs: DataFrame) -> DataFrame:
     """Pairs of a text and those of its buckets' two hubs (``one``, ``two``) that are in other classes."""
     met = known.join(hubs.where("mixed"), "band")
     return (met.select("node", "label", F.explode(F.array("one", "two")).alias("hub"))
-            .where("label <> hub.label").select("node", F.col("hub.node").alias("hub")))
+            .where("label <> hub.label")
+            .select(F.struct("node", "label").alias("text"), F.struct("hub.node", "hub.label").alias("hub")))
 
 
 def _varied_hubs(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -170,14 +171,15 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _join_classes(docs: DataFrame, pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``labels`` after joining the classes of all ``pairs`` of a node and a hub that are similar enough.
+    """``labels`` after joining the classes of all ``pairs`` of a text and a hub that are similar enough.
 
-    Pairs within one class are not compared, as a link between them would change nothing.
+    Both ends of a pair are structs of ``node`` and ``label``. They are of different classes, as a
+    link within one would change nothing.
     """
-    pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).where("a <> b").distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_class")), end)
-    links = _verified(docs, cut(pairs.where("a_class <> b_class")))
+    pairs = pairs.select(F.least("text", "hub").alias("one"), F.greatest("text", "hub").alias("two")).distinct().select(
+        F.col("one.node").alias("a"), F.col("two.node").alias("b"),
+        F.col("one.label").alias("a_class"), F.col("two.label").alias("b_class"))
+    links = _verified(docs, cut(pairs))
     joined = components(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
     joined = joined.select(F.col("node").alias("label"), F.col("label").alias("whole"))
     return cut(labels.join(joined, "label", "left").select("node", F.coalesce("whole", "label").alias("label")))
@@ -203,7 +205,10 @@ def find_classes(docs: DataFrame) -> DataFrame:
     members = cut(_shared_buckets(banded))
 
     labels = cut(members.select("node", F.col("node").alias("label")).distinct())
-    labels = _join_classes(docs, members.select("node", F.col("first").alias("hub")), labels)
+    firsts = members.where("node <> first").select(  # each text is still its own class
+        F.struct("node", F.col("node").alias("label")).alias("text"),
+        F.struct(F.col("first").alias("node"), F.col("first").alias("label")).alias("hub"))
+    labels = _join_classes(docs, firsts, labels)
     labels = _join_classes(docs, _varied_hubs(members, labels), labels)
     labels = _join_classes(docs, _bridges(members, labels), labels)  # large groups may still be in parts
     return signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class_id"))
