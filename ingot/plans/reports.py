@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.operators import activity, exposure, limits, market, measures, pnl, positions, quality, stats
+from ingot.operators import activity, exposure, history, limits, market, measures, pnl, positions, quality, stats
+from ingot.operators import value_at_risk as risk
 from ingot.plans.tables import Tables
 from ingot.sources import loader
 from ingot.sources.feeds import PNL, POSITIONS, PRICES, TRADES
@@ -62,6 +63,10 @@ def seed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return _seed(t.metals, t.books)
 
 
+def trade_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.trade_history(_t(spark, folder).trade_load.valid)
+
+
 # Positions and PnL from trades --------------------------------------------------------------
 
 def net_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +83,12 @@ def daily_risk_run(spark: SparkSession, folder: str) -> DataFrame:
     return positions.daily_risk_run(t.trades, t.prices, AS_OF)
 
 
+def historical_var(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    valued = positions.mark_to_market(positions.net_positions(t.trades, AS_OF), t.prices)
+    return risk.historical_var(valued, t.prices, AS_OF)
+
+
 def position_history(spark: SparkSession, folder: str) -> DataFrame:
     return positions.position_history(_t(spark, folder).trades)
 

@@ -36,6 +36,11 @@ class LoadResult:
     stored: DataFrame
     rejected: DataFrame
 
+    @property
+    def valid(self) -> DataFrame:
+        """All valid lines with their loaded values, replaced ones included."""
+        return _loaded_rows(self.feed, self.checked)
+
     @property
     def table(self) -> DataFrame:
         """The table's own columns, without the ones that tell where a row came from."""
@@ -71,11 +76,13 @@ def stored_columns(feed: Feed) -> list[str]:
     return [*feed.output_columns, *[c for c in LINE_ORDER if c not in feed.output_columns]]
 
 
-def _finish(feed: Feed, lines: DataFrame, checked: DataFrame) -> LoadResult:
+def _loaded_rows(feed: Feed, checked: DataFrame) -> DataFrame:
     rows = typed_rows(checked, feed)
-    if feed is TRADES:
-        rows = derive_notional(rows)
-    stored = last_per_key(rows, feed.key).select(*stored_columns(feed))
+    return derive_notional(rows) if feed is TRADES else rows
+
+
+def _finish(feed: Feed, lines: DataFrame, checked: DataFrame) -> LoadResult:
+    stored = last_per_key(_loaded_rows(feed, checked), feed.key).select(*stored_columns(feed))
     rejected = rejection_rows(distinct_lines(checked.filter(~F.col("_valid"))), feed)
     return LoadResult(feed, lines, checked, stored, rejected)
 
