@@ -12,7 +12,11 @@ Signatures are cut into bands. Texts that agree in a band share a bucket, and ev
 compared with three hubs of each of its buckets instead of with all others, which keeps the pairs
 linear in the bucket's size. Pairs are verified on the whole texts, and verified links are joined
 into classes. This goes hub by hub, so texts that are already in one class are not compared again.
-Classes that still share a bucket are then compared once more with each other's hubs.
+
+In a large group of loosely similar texts no hub may be near enough to link two near copies. So the
+texts of buckets that still hold several classes are joined exactly: with the shingles of all texts
+in one order, rarest first, two similar texts share one of their first few. Only pairs that could
+still share enough from there on are verified.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import types as T
 
 from ingot.llm.components import components
 from ingot.llm.tables import cut, small, without
-from ingot.llm.text import Run, fields, map_texts, mix, windows
+from ingot.llm.text import Run, fields, map_texts, mix, runs, windows
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -36,6 +40,8 @@ SIZE = BANDS * ROWS_PER_BAND
 _LEVEL = np.uint64(0xA0761D6478BD642F)
 _LEVELS = mix(np.arange(64, dtype=np.uint64) * _LEVEL)
 _POINT = np.uint64(0xE7037ED1A0B428DB)
+#: Counters for how common shingles are. Shingles that share one are only taken for more common than they are.
+_COUNTERS = 1 << 21
 
 
 def shingles(run: Run) -> tuple[np.ndarray, np.ndarray]:
@@ -147,17 +153,77 @@ def _varied_hubs(members: DataFrame, labels: DataFrame) -> DataFrame:
         F.min(placed).alias("one"), F.max(placed).alias("two"), (F.min("label") < F.max("label")).alias("mixed")))
 
 
-def _bridges(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of a text and a hub of another class in the same bucket.
+def _elements(run: Run) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each text as a set, in which the n-th copy of one is an element of its own, and their texts."""
+    found, of = shingles(run)
+    order = np.lexsort((found, of))
+    found, of = found[order], of[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
+    place = np.arange(len(found))
+    copy = place - np.maximum.accumulate(np.where(new, place, 0))
+    return mix(found + copy.astype(np.uint64) * _LEVEL), of
+
+
+def _element_counts(texts: DataFrame) -> np.ndarray:
+    """How many elements of all texts fall to each counter."""
+
+    def count(batches):
+        total = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for part in runs(batch):
+                found, _ = _elements(Run(part.column("text")))
+                np.add.at(total, found % np.uint64(_COUNTERS), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = (texts.select("text").mapInArrow(count, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
+    result = np.ones(_COUNTERS, np.int64)
+    result[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return result
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """The elements of each text of which similar texts share one, with the number of elements from there on."""
+    common = texts.sparkSession.sparkContext.broadcast(_element_counts(texts))
+
+    def choose(part: pa.RecordBatch) -> dict:
+        found, of = _elements(Run(part.column("text")))
+        n = common.value[found % np.uint64(_COUNTERS)]
+        order = np.lexsort((found, n, of))
+        found, n, of = found[order], n[order], of[order]
+        size = np.bincount(of, minlength=len(part))
+        left = np.cumsum(size)[of] - np.arange(len(found))
+        chosen = (left >= SIMILARITY * size[of] - 1e-6) & (n > 1)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(of[chosen], minlength=len(part)))]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x[chosen].view(np.int64))) for x in (found, left)]
+        return {"size": size, "elements": lists[0], "left": lists[1]}
+
+    longs = T.ArrayType(T.LongType())
+    chosen = map_texts(texts, choose, fields(("size", T.LongType()), ("elements", longs), ("left", longs)),
+                       keep=["node", "label"])
+    return (chosen.select("node", "label", "size", F.explode(F.arrays_zip("elements", "left")).alias("at"))
+            .select("node", "label", "size", F.col("at.elements").alias("element"), F.col("at.left").alias("left")))
+
+
+def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs that may be similar enough among texts whose buckets still hold several classes.
 
-    Each bucket's outermost classes, by label, each put forward one member that differs by bucket.
+    Buckets of two texts are left out, as those two have been compared.
     """
     known = members.join(labels, "node").select("band", "node", "label")
-    draw = F.xxhash64("band")
-    heads = known.groupBy("band", "label").agg(F.min(F.col("node").bitwiseXOR(draw)).bitwiseXOR(draw).alias("node"))
-    head = F.struct("label", "node")
-    return _across(known, heads.groupBy("band").agg(
-        F.min(head).alias("one"), F.max(head).alias("two"), (F.min("label") < F.max("label")).alias("mixed")))
+    mixed = known.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    nodes = cut(known.join(mixed.where("n > 2 and low < high").select("band"), "band").select("node", "label").distinct())
+    texts = cut(docs.select(F.col("doc_id").alias("node"), "text").join(small(nodes), "node"))
+    rare = cut(_rare_shingles(texts))
+    several = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rare = rare.join(several.select("element"), "element", "left_semi")
+    one, two = rare.alias("one"), rare.alias("two")
+    least = f"{SIMILARITY / (1 + SIMILARITY)} * (one.size + two.size) - 1e-6"
+    return (one.join(two, F.expr("one.element = two.element and one.node < two.node and one.label <> two.label "
+                                 f"and least(one.left, two.left) >= {least}"))
+            .select(F.struct("one.node", "one.label").alias("text"), F.struct("two.node", "two.label").alias("hub")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -210,7 +276,7 @@ def find_classes(docs: DataFrame) -> DataFrame:
         F.struct(F.col("first").alias("node"), F.col("first").alias("label")).alias("hub"))
     labels = _join_classes(docs, firsts, labels)
     labels = _join_classes(docs, _varied_hubs(members, labels), labels)
-    labels = _join_classes(docs, _bridges(members, labels), labels)  # large groups may still be in parts
+    labels = _join_classes(docs, _rest(docs, members, labels), labels)
     return signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class_id"))
 
 

@@ -70,6 +70,15 @@ def test_classes_match_all_pairs(spark):
     assert near_duplicates.find_classes(docs.where("false")).count() == 0
 
 
+def test_near_copies_within_a_large_group_of_looser_texts(spark):
+    template, texts = prose(1, 204), []
+    for i in range(1500):  # any two share the template, which is 0.79 of their shingles; two in a row share more
+        texts.append(f"{template} {prose(10_000 + i // 2, 7, 'p')} {prose(20_000 + i, 20, 'q')}")
+    assert _similarity(texts[0], texts[1]) > 0.8 > _similarity(texts[1], texts[2]) > 0.78
+    found = {r.doc_id: r.class_id for r in near_duplicates.find_classes(frame(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_shards_are_contiguous_and_balanced(spark, tmp_path):
     texts = [prose(i, 5 + i % 70) for i in range(300)] + ["copy of a text"] * 100 + [x for x in ODD if len(x or "") < 6000]
     rows = assign_shards(frame(spark, texts, size="1", shard="'x'"), 7).collect()
