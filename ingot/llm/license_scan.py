@@ -1,6 +1,7 @@
 """Finding license notices by an exact containment join of text blocks with templates.
 
-A block is a line of a document; blocks and templates are sets of words. A block matches if it
+A block is a line of a document, or a stretch of words about as long as the template that may run
+across line ends, as notices are often wrapped. Blocks and templates are sets of words. A block matches if it
 holds at least ``CONTAINMENT`` of a template's words. The template words are ordered by how often
 the corpus uses them, rarest first, which makes three exact filters strong:
 
@@ -8,7 +9,8 @@ the corpus uses them, rarest first, which makes three exact filters strong:
 * length: it has at least as many distinct words as must be shared;
 * position: if its first shared word stands too late in the order, too few words remain.
 
-Only blocks that pass are compared word by word, so no match is missed. Set phrases such as "mit
+Only lines that pass are compared word by word, so no match is missed. Stretches are first counted
+with repeated words, which is never less than without. Set phrases such as "mit
 license" are found besides, wherever their words stand together.
 """
 
@@ -104,6 +106,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
     prefix = np.zeros(len(vocabulary) + 1, bool)
     for s, least in zip(sets, needed, strict=True):
         prefix[s[:len(s) - least + 1]] = True
+    spans = [ceil(len(_words(t.text)) / containment) for t in templates]
     wanted = [(p.label, _words(p.text)) for p in phrases]
 
     def best_templates(block: np.ndarray, size: int):
@@ -118,6 +121,30 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
             if shared >= least:
                 yield template.label, shared / len(s)
 
+    def best_stretches(ranks: np.ndarray, ends: np.ndarray):
+        """Texts with a stretch that holds a template, given each word's rank and the end of its text."""
+        place = np.arange(len(ranks))
+        for template, s, least, span in zip(templates, sets, needed, spans, strict=True):
+            own = np.zeros(len(vocabulary) + 1, bool)
+            own[s] = True
+            own = own[ranks]
+            before = np.concatenate([[0], np.cumsum(own)])
+            to = np.minimum(place + span, ends)
+            starts = np.flatnonzero(own & (before[to] - before[:-1] >= least))
+            if not len(starts):
+                continue
+            at = np.flatnonzero(own)
+            at = at[np.argsort(ranks[at], kind="stable")]
+            last = np.full(len(ranks), -1)  # where the same word stood before
+            again = ranks[at[1:]] == ranks[at[:-1]]
+            last[at[1:][again]] = at[:-1][again]
+            shared = np.zeros(len(starts), np.int64)
+            for i in range(span):
+                spot = np.minimum(starts + i, len(ranks) - 1)
+                shared += (starts + i < to[starts]) & own[spot] & (last[spot] < starts)
+            for start, n in zip(starts[shared >= least], shared[shared >= least], strict=True):
+                yield start, template.label, n / len(s)
+
     def scan(part: pa.RecordBatch) -> dict:
         run = Run(part.column("text"))
         starts, ends = run.words()
@@ -152,6 +179,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
                 for label, share in best_templates(block[block < len(vocabulary)], len(np.unique(words[a:b]))):
                     labels[i].add(label)
                     score[i].add(share)
+            text_of = np.repeat(np.arange(len(run)), counts)
+            for start, label, share in best_stretches(ranks, np.repeat(begins + counts, counts)):
+                labels[text_of[start]].add(label)
+                score[text_of[start]].add(share)
         n = np.bincount(of, minlength=len(run))
         text_list = pa.list_(pa.string())
         return {"n_words": counts.astype(np.int64), "n_phrases": n.astype(np.int64),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 
 import pyarrow as pa
@@ -116,6 +117,17 @@ def test_license_blocks_match_brute_force(spark):
         assert r.score == pytest.approx(1.0 if places else best)
 
 
+def test_wrapped_license_notices_are_found(spark):
+    notices = [t for t in license_scan.TEMPLATES if len(t.text) > 100]
+    texts = [prose(i, 30) + "\n" + textwrap.fill(t.text, 50, initial_indent="# ", subsequent_indent="# ") + "\n" + prose(i + 50, 30)
+             for i, t in enumerate(notices)]
+    texts += [x[:len(x) // 2] + "\n" + prose(9, 60) for x in (t.text for t in notices[:3])]
+    found = license_scan.scan_licenses(frame(spark, texts), phrases=()).orderBy("doc_id").collect()
+    for r, t in zip(found, notices, strict=False):
+        assert t.label in r.labels and r.score == 1
+    assert [(r.labels, r.score) for r in found[len(notices):]] == [([], 0)] * 3
+
+
 def test_wildcards_match_regular_expressions():
     globs = ["*.ads.com/**", "shop**/cart*", "**tracker**", "a*b*c", "exact.org/", "**/x/*", "**" + "long" * 40 + "**"]
     texts = ["a.ads.com/", "ads.com/x", "x/y.ads.com/", "shop.com/a/cart", "shop.com/a/cart/1", "my-tracker.net", "abc",
