@@ -129,9 +129,9 @@ def main_text(html: str | None) -> str:
         best = max(articles, key=lambda n: (weight[n], parser.kinds[n] == "article", n))
         chosen = [text for text, _, within in lines if best in within]
     else:
-        # the smallest element with nearly all of the content; without one, the stretch of content
+        # the smallest element with all of the content; without one, the stretch of content
         total = sum(len(lines[i][0]) for i in content)
-        best = max((n for n in weight if weight[n] >= 0.9 * total), default=None)
+        best = max((n for n in weight if weight[n] == total), default=None)
         if best is None or parser.kinds[best] in ("body", "html"):
             chosen = [text for text, _, _ in lines[content[0]:content[-1] + 1]]
         else:

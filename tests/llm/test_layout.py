@@ -152,3 +152,10 @@ def test_main_text_leaves_out_everything_else(spark):
     found = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert [found[i] for i in (0, 1, 2, 3, 4)] == ["", "", "plain words only", "", "kept text"] and len(found) == len(odd)
     assert extract_text(pages.where("false")).count() == 0
+
+
+def test_main_text_keeps_a_lead_beside_the_main_element():
+    lead, rest = (" ".join(prose(i, n).split()) for i, n in ((1, 40), (2, 600)))
+    body = "".join(f"<p>{rest}</p>" for _ in range(3))
+    page = f"<body><div id=page><div><p>{lead}</p></div><div>{body}</div></div></body>"
+    assert main_text(page) == "\n\n".join([lead, rest, rest, rest])
