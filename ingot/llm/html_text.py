@@ -2,7 +2,8 @@
 
 One pass of the standard library's streaming parser cuts a page into lines, one per block element.
 Parts that never belong to an article (menus, forms, adverts and the like) are left out as their
-events arrive. A line's ratio is its text length per tag. The ratios are smoothed with a Gaussian,
+events arrive. Layout wrappers can have names like those of such parts ("no-sidebar"), so a part left
+out by name that turns out to hold the article is kept, and the page is read again. A line's ratio is its text length per tag. The ratios are smoothed with a Gaussian,
 so short paragraphs between long ones rise and lone lines between links sink, and lines above one
 standard deviation form the content clusters. The article is the element that holds them.
 """
@@ -41,8 +42,16 @@ _GAUSSIAN /= _GAUSSIAN.sum()
 class _Lines(HTMLParser):
     """Collects lines as (text, tags, ids of the open containers)."""
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
+        """``wrappers`` are elements, by number of their start tag, that are not left out by name."""
         super().__init__(convert_charrefs=True)
+        self.read = self.shown = 0  # characters outside elements skipped by tag, and outside all skipped ones
+        self.named: dict[int, int] = {}
+        self.apart: set[int] = set()
+        self.inner: set[int] = set()
+        self._wrappers = wrappers
+        self._started = 0
+        self._marks: list[tuple[int, int]] = []  # depth and number of skipped elements, 0 if by tag
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.kinds: dict[int, str] = {}
         self._open: list[tuple[str, int]] = []
@@ -60,18 +69,22 @@ class _Lines(HTMLParser):
 
     def _close(self, depth: int) -> None:
         del self._open[depth:]
+        while self._marks and self._marks[-1][0] >= depth:
+            self._marks.pop()
         self._within = tuple(n for _, n in self._open if n)
         if self._skip_from is not None and depth <= self._skip_from:
             self._skip_from = None
 
     def handle_starttag(self, tag, attrs):
         self._tags += 1
+        self._started += 1
         if tag == "br":
             self._text.append(" ")
         if tag in VOID and tag != "hr":
             return
         named = bool(attrs) and any(k in ("class", "id", "role") and v and SKIPPED_NAMES.search(v) for k, v in attrs)
-        skipped = tag in SKIPPED or named and tag not in ("html", "body", "main")
+        named = named and tag not in ("html", "body", "main") and self._started not in self._wrappers
+        skipped = tag in SKIPPED or named
         if tag in INLINE and not skipped:
             return
         if tag not in INLINE:
@@ -84,8 +97,14 @@ class _Lines(HTMLParser):
         if tag in CONTAINERS:
             number = len(self.kinds) + 1
             self.kinds[number] = tag
-        if skipped and self._skip_from is None:
-            self._skip_from = len(self._open)
+        if skipped:
+            self._marks.append((len(self._open), 0 if tag in SKIPPED else self._started))
+            if any(t == "article" for t, _ in self._open):
+                self.inner.add(self._started)
+            if self._skip_from is None:
+                self._skip_from = len(self._open)
+        if tag in ("article", "main") and all(n for _, n in self._marks):
+            self.apart.update(n for _, n in self._marks)
         self._open.append((tag, number))
         if number:
             self._within = (*self._within, number)
@@ -102,6 +121,34 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if self._skip_from is None:
             self._text.append(data)
+        if all(n for _, n in self._marks):
+            size = len(data.strip())
+            self.read += size
+            self.shown += 0 if self._marks else size
+            for _, n in self._marks:
+                self.named[n] = self.named.get(n, 0) + size
+
+    def wrappers(self) -> frozenset[int]:
+        """Elements left out by name that hold most of the page's text, or an article longer than what is shown.
+
+        If an article stands outside them, only those within an article count, so long comments below it stay out.
+        """
+        article = any(self.kinds[n] == "article" for _, _, within in self.lines for n in within)
+        return frozenset(n for n, size in self.named.items() if (n in self.inner or not article)
+                         and (2 * size > self.read or n in self.apart and size > self.shown))
+
+
+def _parsed(html: str) -> _Lines:
+    wrappers: frozenset[int] = frozenset()
+    while True:
+        parser = _Lines(wrappers)
+        parser.feed(html)
+        parser.close()
+        parser.flush()
+        more = parser.wrappers() - wrappers
+        if not more:
+            return parser
+        wrappers |= more
 
 
 def main_text(html: str | None) -> str:
@@ -109,10 +156,7 @@ def main_text(html: str | None) -> str:
 
     White space within a block becomes one space. Null pages are empty.
     """
-    parser = _Lines()
-    parser.feed((html or "").replace("<![", "<!x["))  # such sections are comments in a page
-    parser.close()
-    parser.flush()
+    parser = _parsed((html or "").replace("<![", "<!x["))  # such sections are comments in a page
     lines = parser.lines
     if not lines:
         return ""

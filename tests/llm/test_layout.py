@@ -159,3 +159,18 @@ def test_main_text_keeps_a_lead_beside_the_main_element():
     body = "".join(f"<p>{rest}</p>" for _ in range(3))
     page = f"<body><div id=page><div><p>{lead}</p></div><div>{body}</div></div></body>"
     assert main_text(page) == "\n\n".join([lead, rest, rest, rest])
+
+
+@pytest.mark.parametrize("name", ["no-sidebar", "content has-sidebar", "elementor-widget-text widget"])
+def test_main_text_keeps_articles_in_wrappers_named_like_other_parts(name):
+    text = " ".join(prose(3, 80).split())
+    for kind in ("article", "div"):
+        page = (f"<body><div class='{name}'><{kind}><p>{text}</p></{kind}><div class=sidebar>More to read</div></div>"
+                "<div class=cookies>We use cookies</div></body>")
+        assert main_text(page) == text
+
+
+def test_main_text_leaves_out_long_comments_and_teasers():
+    text, more = (" ".join(prose(i, n).split()) for i, n in ((3, 80), (4, 300)))
+    assert main_text(f"<main><article><p>{text}</p></article><div id=comments><p>{more}</p></div></main>") == text
+    assert main_text(f"<div><p>{more}</p></div><div class=related><article><p>{text}</p></article></div>") == more
