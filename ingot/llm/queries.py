@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import decontamination, html_text, language_id, license_scan, near_duplicates, packing, sharding
+from ingot.llm import (
+    decontamination,
+    html_text,
+    importance,
+    language_id,
+    license_scan,
+    near_duplicates,
+    packing,
+    private_data,
+    sharding,
+)
 from ingot.llm import quality_classifier as classifier
 from ingot.llm import quality_rules as rules
 from ingot.llm.url_filter import SiteRule, judge_urls
@@ -106,3 +116,21 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs, docs.where(~held_out()).select("doc_id", F.col("lang").alias("label")))
     return language_id.identify(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "sure")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's addresses, numbers and secrets, with a digest of the plain kinds."""
+    found = private_data.find_private(table(spark, folder, "documents"), keep=["doc_id"])
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in private_data.BASE_KINDS],
+        F.sha2(private_data.described(of(*private_data.BASE_KINDS)), 256).alias("base_sha256"),
+        private_data.described(F.col("spans")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn for it."""
+    return importance.draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
