@@ -8,15 +8,14 @@ about ten blocks. The earliest point in each of a signature's components agrees
 with a chance equal to their weighted Jaccard similarity, without bias. Points are only made up
 to a time at which nearly every component is filled; texts with a gap go on from there.
 
-Signatures are cut into bands. Texts that agree in a band share a bucket, and every text is
-compared with three hubs of each of its buckets instead of with all others, which keeps the pairs
-linear in the bucket's size. Pairs are verified on the whole texts, and verified links are joined
-into classes. This goes hub by hub, so texts that are already in one class are not compared again.
-
-In a large group of loosely similar texts no hub may be near enough to link two near copies. So the
-texts of buckets that still hold several classes are joined exactly: with the shingles of all texts
-in one order, rarest first, two similar texts share one of their first few. Only pairs that could
-still share enough from there on are verified.
+Signatures are cut into bands. Texts that agree in a band share a bucket. Twice, every text is
+compared with one hub of its buckets, the one that it shares most of them with, so there are never
+more pairs than texts. Pairs are verified on the whole texts, and verified links are joined into
+classes. Texts that are already in one class are not compared again.
+
+A text may be linked to others than its hubs. So the texts of buckets that still hold several classes
+are joined exactly: with the shingles of all texts in one order, rarest first, two similar texts share
+one of their first few. Only pairs that could still share enough from there on are verified.
 """
 
 from __future__ import annotations
@@ -133,24 +132,27 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
     return banded.join(buckets, "band")
 
 
-def _across(known: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs of a text and those of its buckets' two hubs (``one``, ``two``) that are in other classes."""
-    met = known.join(hubs.where("mixed"), "band")
-    return (met.select("node", "label", F.explode(F.array("one", "two")).alias("hub"))
-            .where("label <> hub.label")
-            .select(F.struct("node", "label").alias("text"), F.struct("hub.node", "hub.label").alias("hub")))
+def _nearest(met: DataFrame) -> DataFrame:
+    """One pair for each text of ``met``: with the ``hub`` that it shares most buckets with."""
+    shared = met.where("label <> hub.label").groupBy("node", "label", "hub").agg(F.count("*").alias("n"))
+    return (shared.groupBy("node", "label").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+            .select(F.struct("node", "label").alias("text"), "hub"))
 
 
 def _varied_hubs(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of a text and a hub of another class in the same bucket.
 
     The hubs are the members nearest to and farthest from the bucket's own hash by exclusive or.
-    They differ from bucket to bucket, so a text of a large group meets many others.
+    They differ from bucket to bucket, so a text of a large group may meet many others. Buckets of two
+    texts have no other hub than before.
     """
     known = members.join(labels, "node").select("band", "node", "label")
     placed = F.struct(F.col("node").bitwiseXOR(F.col("band")).alias("place"), "node", "label")
-    return _across(known, known.groupBy("band").agg(
-        F.min(placed).alias("one"), F.max(placed).alias("two"), (F.min("label") < F.max("label")).alias("mixed")))
+    hubs = (known.groupBy("band").agg(F.min(placed).alias("one"), F.max(placed).alias("two"), F.count("*").alias("n"),
+                                      (F.min("label") < F.max("label")).alias("mixed"))
+            .where("mixed and n > 2"))
+    return _nearest(known.join(hubs, "band").select("node", "label", F.explode(F.array("one", "two")).alias("hub"))
+                    .select("node", "label", F.struct("hub.node", "hub.label").alias("hub")))
 
 
 def _elements(run: Run) -> tuple[np.ndarray, np.ndarray]:
@@ -210,25 +212,28 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
 def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
     """All pairs that may be similar enough among texts whose buckets still hold several classes.
 
-    Buckets of two texts are left out, as those two have been compared.
+    A pair is found at its first shared element. From there on the shorter text must hold more of its
+    elements than the longer one, so it is looked up by fewer. What a whole group of texts has in
+    common comes last in each and is seldom among those.
     """
     known = members.join(labels, "node").select("band", "node", "label")
-    mixed = known.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    nodes = cut(known.join(mixed.where("n > 2 and low < high").select("band"), "band").select("node", "label").distinct())
+    mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    nodes = cut(known.join(mixed.select("band"), "band").select("node", "label").distinct())
     texts = cut(docs.select(F.col("doc_id").alias("node"), "text").join(small(nodes), "node"))
     rare = cut(_rare_shingles(texts))
     several = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     rare = rare.join(several.select("element"), "element", "left_semi")
-    one, two = rare.alias("one"), rare.alias("two")
-    least = f"{SIMILARITY / (1 + SIMILARITY)} * (one.size + two.size) - 1e-6"
-    return (one.join(two, F.expr("one.element = two.element and one.node < two.node and one.label <> two.label "
-                                 f"and least(one.left, two.left) >= {least}"))
+    share = SIMILARITY / (1 + SIMILARITY)  # of both texts' elements that similar texts have in common
+    one, two = rare.where(f"left >= {2 * share} * size - 1e-6").alias("one"), rare.alias("two")
+    return (one.join(two, F.expr(
+        "one.element = two.element and one.label <> two.label and struct(one.size, one.node) < struct(two.size, two.node) "
+        f"and least(one.left, two.left) >= {share} * (one.size + two.size) - 1e-6"))
             .select(F.struct("one.node", "one.label").alias("text"), F.struct("two.node", "two.label").alias("hub")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    used = cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = cut(docs.select("doc_id", "text").join(small(used), "doc_id", "left_semi"))
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
@@ -271,9 +276,8 @@ def find_classes(docs: DataFrame) -> DataFrame:
     members = cut(_shared_buckets(banded))
 
     labels = cut(members.select("node", F.col("node").alias("label")).distinct())
-    firsts = members.where("node <> first").select(  # each text is still its own class
-        F.struct("node", F.col("node").alias("label")).alias("text"),
-        F.struct(F.col("first").alias("node"), F.col("first").alias("label")).alias("hub"))
+    firsts = _nearest(members.select("node", F.col("node").alias("label"),  # each text is still its own class
+                                     F.struct(F.col("first").alias("node"), F.col("first").alias("label")).alias("hub")))
     labels = _join_classes(docs, firsts, labels)
     labels = _join_classes(docs, _varied_hubs(members, labels), labels)
     labels = _join_classes(docs, _rest(docs, members, labels), labels)

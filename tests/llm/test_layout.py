@@ -79,6 +79,22 @@ def test_near_copies_within_a_large_group_of_looser_texts(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_compared_pairs_grow_with_the_groups(spark, monkeypatch):
+    template, copied, compared = prose(1, 204), prose(2, 150), []
+    verified = near_duplicates._verified
+
+    def count(docs, pairs):
+        compared[-1] += pairs.count()
+        return verified(docs, pairs)
+
+    monkeypatch.setattr(near_duplicates, "_verified", count)
+    for n in (200, 400):
+        compared.append(0)
+        texts = [f"{template} {prose(10_000 + i, 27, 'p')}" for i in range(n)] + [_edited(copied, 5, i) for i in range(n)]
+        near_duplicates.find_classes(frame(spark, texts)).count()
+    assert compared[1] <= 2.2 * compared[0]
+
+
 def test_shards_are_contiguous_and_balanced(spark, tmp_path):
     texts = [prose(i, 5 + i % 70) for i in range(300)] + ["copy of a text"] * 100 + [x for x in ODD if len(x or "") < 6000]
     rows = assign_shards(frame(spark, texts, size="1", shard="'x'"), 7).collect()
