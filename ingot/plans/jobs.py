@@ -4,12 +4,15 @@
     python -m ingot.plans.jobs seed        --src FEEDS --dest WAREHOUSE
     python -m ingot.plans.jobs daily-risk  --src FEEDS --dest WAREHOUSE --as-of 2024-12-31
     python -m ingot.plans.jobs breaches    --src FEEDS --dest WAREHOUSE --as-of 2024-12-31
+    python -m ingot.plans.jobs load-csv    --landing DIR --src FEEDS --dest WAREHOUSE
+    python -m ingot.plans.jobs overrides   --src FEEDS --dest WAREHOUSE
     python -m ingot.plans.jobs export      --src FEEDS --dest EXPORTS
     python -m ingot.plans.jobs stream-prices --landing DIR --dest WAREHOUSE [--checkpoint DIR] [--continuous]
 
 ``FEEDS`` is a folder of ``<name>.parquet`` landed feeds and reference tables.
 Checkpoints go to the cluster's ``spark.checkpoint.dir``; when it is unset a
-folder under the destination is used.
+folder under the destination is used. For load-csv, ``--landing`` holds one folder of CSV files per feed,
+such as ``trade_feed``, and ``FEEDS`` the dimension tables.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from ingot.functions.dates import as_date
 from ingot.operators import positions
 from ingot.plans.session import checkpoint_dir, configure
 from ingot.plans.tables import Tables
-from ingot.sources.etl import RunOptions, run_etl
+from ingot.sources.etl import RunOptions, exists, run_etl
+from ingot.sources.feeds import FEEDS
 from ingot.sources.seed import write_dimensions, write_reference
 from ingot.sources.sinks import standard_reports, write_reports
 
@@ -65,7 +69,7 @@ def append_new_breaches(spark: SparkSession, breaches: DataFrame, path: str) ->
     counterparty) with nulls equal, so re-running a day appends nothing.
     """
     fresh = breaches
-    if _exists(spark, path):
+    if exists(spark, path):
         logged = spark.read.parquet(path).select(*[F.col(c).alias(f"_l_{c}") for c in BREACH_KEY])
         cond = None
         for c in BREACH_KEY:
@@ -87,11 +91,6 @@ def breach_log_job(spark: SparkSession, src: str, dest: str, as_of: str | dt.dat
     return append_new_breaches(spark, day, f"{dest.rstrip('/')}/breach_log")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def seed_job(spark: SparkSession, src: str, dest: str) -> None:
     """Write the dimensions, credit limits and price overrides, so ``dest`` serves every report."""
     checkpoint_dir(spark, os.path.join(dest.rstrip("/"), "_checkpoints"))
@@ -125,6 +124,13 @@ def main(argv: list[str] | None = None) -> None:
     breaches.add_argument("--src", required=True)
     breaches.add_argument("--dest", required=True)
     breaches.add_argument("--as-of", default=positions.DEFAULT_AS_OF)
+    load_csv = sub.add_parser("load-csv")
+    load_csv.add_argument("--landing", required=True)
+    load_csv.add_argument("--src", required=True)
+    load_csv.add_argument("--dest", required=True)
+    overrides = sub.add_parser("overrides")
+    overrides.add_argument("--src", required=True)
+    overrides.add_argument("--dest", required=True)
     export = sub.add_parser("export")
     export.add_argument("--src", required=True)
     export.add_argument("--dest", required=True)
@@ -145,6 +151,14 @@ def main(argv: list[str] | None = None) -> None:
         daily_risk_job(spark, args.src, args.dest, args.as_of).show(truncate=False)
     elif args.job == "breaches":
         breach_log_job(spark, args.src, args.dest, args.as_of).show(truncate=False)
+    elif args.job == "load-csv":
+        from ingot.sources.csv_load import load_csv_warehouse
+        t, landing = Tables(spark, args.src), args.landing.rstrip("/")
+        folders = {feed: f"{landing}/{feed}" for feed in FEEDS if exists(spark, f"{landing}/{feed}")}
+        load_csv_warehouse(spark, folders, t.metals, t.books, args.dest).show(truncate=False)
+    elif args.job == "overrides":
+        from ingot.plans.restating import store_overrides
+        store_overrides(spark, Tables(spark, args.src), args.dest).show(truncate=False)
     elif args.job == "export":
         export_job(spark, args.src, args.dest)
     else:

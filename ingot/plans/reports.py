@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.operators import activity, exposure, history, limits, market, measures, pnl, positions, quality, stats
+from ingot.operators import (
+    activity,
+    exposure,
+    history,
+    limits,
+    market,
+    measures,
+    pnl,
+    positions,
+    quality,
+    realised,
+    restatements,
+    stats,
+)
 from ingot.operators import value_at_risk as risk
 from ingot.plans.tables import Tables
 from ingot.sources import loader
@@ -98,6 +111,19 @@ def pnl_history(spark: SparkSession, folder: str) -> DataFrame:
     return positions.pnl_history(t.trades, t.prices)
 
 
+def realised_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    return realised.realised_pnl(_t(spark, folder).trades, AS_OF)
+
+
+def position_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.position_restatements(_t(spark, folder).trade_load.valid)
+
+
+def restate_overridden_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return restatements.restated_pnl(t.trades, market.apply_price_overrides(t.prices, t.price_overrides))
+
+
 def position_breaks(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return positions.position_breaks(t.positions, t.trades)

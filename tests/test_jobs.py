@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -82,6 +83,28 @@ def test_breach_log_appends_each_breach_once(spark, sf_small):
     assert _same(logged, reports.breach_log(spark, sf_small))
 
 
+def test_storing_overrides_rewrites_only_their_months(spark, odd_dir, job_settings):
+    from ingot.plans.restating import store_overrides
+    from ingot.plans.tables import Tables
+    dest, given = _fresh("overrides"), Tables(spark, odd_dir)
+    restated = store_overrides(spark, given, dest)
+    assert _same(restated, reports.restate_overridden_pnl(spark, odd_dir))
+    tables = {name: spark.read.parquet(f"{dest}/{name}").cache() for name in
+              ("adjusted_prices", "price_override_log", "pnl_history")}
+    assert _same(tables["adjusted_prices"].drop("snapshot_month"), reports.apply_price_overrides(spark, odd_dir))
+    assert _same(tables["price_override_log"], reports.price_override_audit(spark, odd_dir))
+    key = ["pnl_date", "book_id", "desk", "metal", "symbol", "unit"]
+    stored, vendor = tables["pnl_history"].drop("snapshot_month"), reports.pnl_history(spark, odd_dir)
+    changed = stored.exceptAll(vendor.select(stored.columns))
+    want = restated.filter("vendor_price <> override_price and weekday(pnl_date) < 5")
+    assert stored.count() == vendor.count() and want.count() > 0
+    assert _same(changed.select(*key, "unrealised_pnl"), want.select(*key, "restated_pnl_usd"))
+    files = {f: os.path.getmtime(f) for f in glob.glob(f"{dest}/pnl_history/*/*.parquet")}
+    store_overrides(spark, given, dest)
+    assert files == {f: os.path.getmtime(f) for f in glob.glob(f"{dest}/pnl_history/*/*.parquet")}
+    assert spark.read.parquet(f"{dest}/price_override_log").count() == tables["price_override_log"].count()
+
+
 def test_seeding_twice_gives_the_same_dimensions(spark, odd_dir):
     from ingot.sources.seed import write_dimensions
     from ingot.plans.tables import Tables
