@@ -10,7 +10,7 @@ finds its window from its number alone.
 
 from __future__ import annotations
 
-import base64
+import json
 import re
 import zlib
 from functools import lru_cache
@@ -28,26 +28,51 @@ END = 0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker keeps; it starts anew when full (some 40 MB).
 KEPT_WORDS = 200_000
+#: White-space characters in a row that are left to the slower encoder.
+LONG_BLANK = 10_000
 
 _PIECES = "doc_id {}, start long, length long, ids_crc32 long, doc_tokens long"
 _JOINED_SPACE = re.compile(r" \s")
 
 
+def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary as bytes, with their ids, which are also the order of merges.
+
+    Such files write every byte as one visible character: itself if it has one, else the next
+    free character from 256 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte_of[c] for c in token): number for token, number in vocabulary.items()}
+
+
 class Encoder:
-    """Token ids as little-endian 32-bit bytes, with frequent words encoded once."""
+    """Token ids as little-endian 32-bit bytes, with frequent words encoded once.
+
+    tiktoken gives the ids of ``tokenizers`` in a third of the time, but knows no added tokens and runs
+    out of stack on very long white space. Texts with either go to ``tokenizers`` itself.
+    """
 
     def __init__(self, vocabulary: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        with open(vocabulary, encoding="utf-8") as file:
+            spec = json.load(file)
+        added = {token["content"] for token in spec["added_tokens"]}
+        ranks = _token_bytes({token: number for token, number in spec["model"]["vocab"].items() if token not in added})
         self._ids = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._whole = Tokenizer.from_file(vocabulary)
+        self._special = re.compile("|".join([rf"\s{{{LONG_BLANK}}}", *map(re.escape, added)]))
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._ids(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if self._special.search(text):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         # A single space before a word always starts a new token, so words can be encoded apart
         # unless white space meets white space.
         if _JOINED_SPACE.search(text):
@@ -148,7 +173,7 @@ def plan_windows(counts: dict[int, int], window: int = WINDOW) -> np.ndarray:
 def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     """Every piece of every document with its ``sequence_id`` and ``offset`` there.
 
-    ``vocabulary`` is the path of a byte-level BPE rank file that all executors can read. A
+    ``vocabulary`` is the path of a byte-level BPE tokenizer file that all executors can read. A
     document's tokens are followed by one end token, so null and empty texts are one token long.
     Pieces are never dropped; sequences are filled from offset 0 without gaps.
     """

@@ -29,7 +29,7 @@ SHARDS = 24
 SITE_RULES = (SiteRule("allow", "org", "/"), SiteRule("block", "example.org", "/es/"),
               SiteRule("block", "example.org", "/en/1"), SiteRule("allow", "com", "/fr/"),
               SiteRule("block", "com", "/de/"))
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

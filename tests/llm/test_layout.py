@@ -116,12 +116,12 @@ def test_shards_are_contiguous_and_balanced(spark, tmp_path):
 def test_packing_keeps_every_token(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [prose(i, 30 + 17 * i) for i in range(60)] + ODD + [
-        "two  spaces", "three   spaces \n here \u00a0 x", " lead", "tail ", "<|endoftext|> it's we'll", "a \n b\n c\t d"]
+        "two  spaces", "three   spaces \n here \u00a0 x", " lead", "tail ", "<|endoftext|> it's we'll", "a \n b\n c\t d",
+        "one<|endoftext|>two <|endoftext|>", " " * 1_000_000 + "end", "\n" * 300_000, "é\u2003" * 20_000, "x" * 300_000]
     docs = frame(spark, texts, length="1", row="2")
     pieces, windows = defaultdict(list), defaultdict(list)
-    for r in packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect():
+    for r in packing.pack(docs, os.path.join(folder, "byte_bpe_50k.json")).collect():
         pieces[r.doc_id].append((r.start, r.length, r.ids_crc32, r.doc_tokens))
         windows[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
