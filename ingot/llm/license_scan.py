@@ -10,12 +10,17 @@ the corpus uses them, rarest first, which makes three exact filters strong:
 * position: if its first shared word stands too late in the order, too few words remain.
 
 Only lines that pass are compared word by word, so no match is missed. Stretches are first counted
-with repeated words, which is never less than without. Set phrases such as "mit
+with repeated words, which is never less than without.
+
+License families differ in a word or two, so one notice often matches several templates. A template only
+counts if the words that tell it from its near relatives stand there too, and of matches at the same place the
+closest one gives the label. Set phrases such as "mit
 license" are found besides, wherever their words stand together.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
@@ -37,6 +42,14 @@ class Notice(NamedTuple):
 #: Words that name a license wherever they stand together.
 PHRASES = (Notice("gpl", "gnu general public license"), Notice("apache", "apache license"),
            Notice("cc-by", "cc by"), Notice("mit", "mit license"))
+#: Licenses of one family, whose notices differ only in these names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU = {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License",
+       "agpl": "GNU Affero General Public License", "gfdl": "GNU Free Documentation License"}
 #: Sentences that license texts and file headers carry.
 TEMPLATES = (
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -47,19 +60,30 @@ TEMPLATES = (
                   "fee is hereby granted"),
     Notice("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
                      "with the License"),
-    Notice("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation"),
-    Notice("gpl", "This work is licensed under the GNU General Public License, version 3."),
     Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    Notice("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    Notice("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    Notice("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    Notice("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    Notice("epl", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                  "Public License 2.0"),
+    Notice("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                  "rights to this work."),
     Notice("public-domain", "This is free and unencumbered software released into the public domain."),
+    *[Notice(label, f"This program is free software: you can redistribute it and/or modify it under the terms of the "
+                    f"{name} as published by the Free Software Foundation") for label, name in GNU.items()],
+    *[Notice(label, f"This work is licensed under the {name}, version 3.") for label, name in GNU.items()],
+    *[Notice(f"cc-{code.lower()}", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+      for code, name in CREATIVE_COMMONS.items()],
+    *[Notice(f"cc-{code.lower()}", f"Licensed under CC {code} 4.0.") for code in CREATIVE_COMMONS],
 )
 CONTAINMENT = 0.85
 
 
+def read_notices(table: DataFrame) -> list[Notice]:
+    """Templates or phrases from a table with ``label`` and ``text``; rows with a null are left out.
+
+    All of them are sent to every task, so the table should be a list of licenses, not of documents.
+    """
+    return [Notice(*row) for row in table.select("label", "text").dropna().distinct().orderBy("label", "text").collect()]
+
+
 def _words(text: str) -> np.ndarray:
     run = Run(pa.array([text]))
     return run.hashes(*run.words(), lower=True)
@@ -93,7 +117,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
     Adds ``n_words``, ``n_phrases`` (places where a phrase stands), ``first_word`` and ``last_word``
     (the smallest and largest start of those, null without any), ``phrase_labels``, ``labels`` (with
     those of templates), both sorted lists, and ``score``: 1 with a phrase, else the largest share of
-    a matched template's words in a block, else 0. Null texts count as empty. ``keep`` names the columns
+    a labelled template's words in a block, else 0. A notice gets one template label, that of the closest; a
+    phrase within it keeps its own. Null texts count as empty. ``keep`` names the columns
     of ``docs`` to return, by default all.
     """
     sets = [np.unique(_words(t.text)) for t in templates]
@@ -102,29 +127,49 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
     rank = np.empty(len(vocabulary), np.int64)
     rank[order] = np.arange(len(vocabulary))  # 0 for the rarest word
     sets = [np.sort(rank[np.searchsorted(vocabulary, s)]) for s in sets]
+    opening = [rank[np.searchsorted(vocabulary, _words(t.text)[0])] for t in templates]
     needed = [ceil(containment * len(s)) for s in sets]
     prefix = np.zeros(len(vocabulary) + 1, bool)
     for s, least in zip(sets, needed, strict=True):
         prefix[s[:len(s) - least + 1]] = True
+    telling = [np.unique(np.concatenate([s[:0], *[  # words that near relatives under another label lack
+        np.setdiff1d(s, o) for other, o in zip(templates, sets, strict=True)
+        if other.label != t.label and len(np.intersect1d(s, o)) >= containment * len(s)]])) for t, s in zip(templates, sets, strict=True)]
     spans = [ceil(len(_words(t.text)) / containment) for t in templates]
     wanted = [(p.label, _words(p.text)) for p in phrases]
 
+    def match(template: int, ranks: np.ndarray, start: int, end: int):
+        """The template's match among the words from ``start`` to ``end``, or nothing: how close, where and its label."""
+        s = sets[template]
+        shared, first = np.unique(ranks[start:end], return_index=True)
+        own = np.isin(shared, s)
+        shared, first = shared[own], first[own]
+        if len(shared) >= needed[template] and np.isin(telling[template], shared).all():
+            begin, end = start + int(first.min()), start + int(first.max()) + 1
+            yield (-len(shared) / len(s), -len(shared), end - begin, ranks[begin] != opening[template], begin, end,
+                   templates[template].label)
+
     def best_templates(block: np.ndarray, size: int):
-        """Templates held by a block, given as the sorted ranks of its template words and its size."""
-        for template, s, least in zip(templates, sets, needed, strict=True):
-            if size < least:
+        """Templates that a block may hold, given the sorted ranks of its template words and its size."""
+        for template, (s, least) in enumerate(zip(sets, needed, strict=True)):
+            if size < least or len(block) < least:
                 continue
             start = s[np.isin(s[:len(s) - least + 1], block).argmax()]
-            if start not in block or len(s) - np.searchsorted(s, start) < least or len(block) < least:
-                continue
-            shared = len(np.intersect1d(s, block, assume_unique=True))
-            if shared >= least:
-                yield template.label, shared / len(s)
+            if start in block and len(s) - np.searchsorted(s, start) >= least:
+                yield template
+
+    def closest(matches: list[tuple]):
+        """The best match at each place, as its label and share."""
+        taken: list[tuple[int, int]] = []
+        for share, *_, start, end, label in sorted(matches):
+            if all(end <= a or b <= start for a, b in taken):
+                taken.append((start, end))
+                yield label, -share
 
     def best_stretches(ranks: np.ndarray, ends: np.ndarray):
-        """Texts with a stretch that holds a template, given each word's rank and the end of its text."""
+        """Matches in stretches of words, given each word's rank and the end of its text."""
         place = np.arange(len(ranks))
-        for template, s, least, span in zip(templates, sets, needed, spans, strict=True):
+        for template, (s, least, span) in enumerate(zip(sets, needed, spans, strict=True)):
             own = np.zeros(len(vocabulary) + 1, bool)
             own[s] = True
             own = own[ranks]
@@ -142,8 +187,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
             for i in range(span):
                 spot = np.minimum(starts + i, len(ranks) - 1)
                 shared += (starts + i < to[starts]) & own[spot] & (last[spot] < starts)
-            for start, n in zip(starts[shared >= least], shared[shared >= least], strict=True):
-                yield start, template.label, n / len(s)
+            for start in starts[shared >= least].tolist():
+                yield from match(template, ranks, start, int(to[start]))
 
     def scan(part: pa.RecordBatch) -> dict:
         run = Run(part.column("text"))
@@ -170,19 +215,21 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Notice] = TEMPLATES, phra
             spot = np.searchsorted(vocabulary, words)
             spot[spot == len(vocabulary)] = 0
             ranks = np.where(vocabulary[spot] == words, rank[spot], len(vocabulary))
-            lines, line_ends = run.lines()
+            _, line_ends = run.lines()
             line_of = np.searchsorted(line_ends, starts)
+            text_of = np.repeat(np.arange(len(run)), counts)
+            matches = defaultdict(list)
             for line in np.unique(line_of[prefix[ranks]]):
                 a, b = np.searchsorted(line_of, [line, line + 1])
                 block = np.unique(ranks[a:b])
-                i = np.searchsorted(run.offsets, lines[line], "right") - 1
-                for label, share in best_templates(block[block < len(vocabulary)], len(np.unique(words[a:b]))):
+                for template in best_templates(block[block < len(vocabulary)], len(np.unique(words[a:b]))):
+                    matches[text_of[a]].extend(match(template, ranks, a, b))
+            for found in best_stretches(ranks, np.repeat(begins + counts, counts)):
+                matches[text_of[found[4]]].append(found)
+            for i, found in matches.items():
+                for label, share in closest(found):
                     labels[i].add(label)
                     score[i].add(share)
-            text_of = np.repeat(np.arange(len(run)), counts)
-            for start, label, share in best_stretches(ranks, np.repeat(begins + counts, counts)):
-                labels[text_of[start]].add(label)
-                score[text_of[start]].add(share)
         n = np.bincount(of, minlength=len(run))
         text_list = pa.list_(pa.string())
         return {"n_words": counts.astype(np.int64), "n_phrases": n.astype(np.int64),

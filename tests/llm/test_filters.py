@@ -106,17 +106,38 @@ def test_license_blocks_match_brute_force(spark):
         assert r.phrase_labels == sorted(labels)
         assert (r.n_words, r.n_phrases, r.first_word, r.last_word) == (
             len(found), len(places), min(places, default=None), max(places, default=None))
-        for line in text.split("\n"):
+        for line in text.split("\n"):  # each holds one notice at most, which gets the label of the closest template
+            held = []
             for label, template in templates:
                 own = set(words(template))
-                share = len(own & set(words(line))) / len(own)
-                if share >= license_scan.CONTAINMENT:
-                    labels.add(label)
-                    best = max(best, share)
+                shared = len(own & set(words(line)))
+                if shared / len(own) >= license_scan.CONTAINMENT:
+                    held.append((shared / len(own), shared, label))
+            if held:
+                labels.add(max(held)[2])
+                best = max(best, max(held)[0])
         assert r.labels == sorted(labels)
         assert r.score == pytest.approx(1.0 if places else best)
 
 
+def test_each_notice_gets_one_label(spark):
+    cc = "This work is licensed under a Creative Commons {} 4.0 International License."
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+           "Public License as published by the Free Software Foundation, either version 3 or later.")
+    cases = {cc.format("Attribution"): "cc-by", cc.format("Attribution-NonCommercial"): "cc-by-nc",
+             cc.format("Attribution-ShareAlike"): "cc-by-sa", cc.format("Attribution-NoDerivatives"): "cc-by-nd",
+             cc.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+             gnu.format("Affero General"): "agpl", gnu.format("Lesser General"): "lgpl", gnu.format("General"): "gpl"}
+    texts = [text for text in cases] + [textwrap.fill(text, 40) for text in cases] + [" ".join([text] * 3) for text in cases]
+    found = license_scan.scan_licenses(frame(spark, texts), phrases=()).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [[label] for label in cases.values()] * 3
+    both = f"{cc.format('Attribution')} {cc.format('Attribution-NonCommercial')}"
+    assert license_scan.scan_licenses(frame(spark, [both]), phrases=()).first().labels == ["cc-by", "cc-by-nc"]
+    table = spark.createDataFrame([("own", "You may read this but never sell it"), (None, "x")], "label string, text string")
+    own = license_scan.scan_licenses(frame(spark, ["So you may read this, but never sell it."]), license_scan.read_notices(table))
+    assert own.first().labels == ["own"]
+
+
 def test_wrapped_license_notices_are_found(spark):
     notices = [t for t in license_scan.TEMPLATES if len(t.text) > 100]
     texts = [prose(i, 30) + "\n" + textwrap.fill(t.text, 50, initial_indent="# ", subsequent_indent="# ") + "\n" + prose(i + 50, 30)
