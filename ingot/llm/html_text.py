@@ -2,15 +2,23 @@
 
 One pass of the standard library's streaming parser cuts a page into lines, one per block element.
 Parts that never belong to an article (menus, forms, adverts and the like) are left out as their
-events arrive. Layout wrappers can have names like those of such parts ("no-sidebar"), so a part left
-out by name that turns out to hold the article is kept, and the page is read again. A line's ratio is its text length per tag. The ratios are smoothed with a Gaussian,
-so short paragraphs between long ones rise and lone lines between links sink, and lines above one
-standard deviation form the content clusters. The article is the element that holds them.
+events arrive. Names can mislead: a layout wrapper may be called "no-sidebar", and a section of an
+article "related work". So a part left out by name that turns out to hold the article, or to read like
+one, is kept, and the page is read again.
+
+A line's ratio is its text length per tag. The ratios are smoothed with a Gaussian, so short paragraphs
+between long ones rise and lone lines between links sink, and lines above one standard deviation form
+the content clusters. The element that holds the clusters is the article. If the page marks it as
+such, all of its lines are kept; else long runs of lines outside the clusters go, as lists of links may
+lie between them. A heading or a short line is no such run.
+
+All bookkeeping is a step up the tree of elements, so time grows with the page, however deep it nests.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,6 +40,13 @@ SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|header|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|"
     r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that may also belong to a part of the article itself. There, the ratio decides.
+DOUBTFUL_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|header|masthead|notices?|related|search|share|sharing|social|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Characters per tag from which a doubtful part reads like text, not like a list of links.
+TEXT_RATIO = 15
+#: Lines with a low ratio in a row, such as a title, an author and a date, that may still belong to the text.
+SHORT_RUN = 3
 SPREAD = 2.0
 
 _STEPS = np.arange(-6, 7)
@@ -40,23 +55,24 @@ _GAUSSIAN /= _GAUSSIAN.sum()
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, ids of the open containers)."""
+    """Collects lines as (text, tags, innermost open container)."""
 
     def __init__(self, wrappers: frozenset[int] = frozenset()):
         """``wrappers`` are elements, by number of their start tag, that are not left out by name."""
         super().__init__(convert_charrefs=True)
+        self.lines: list[tuple[str, int, int]] = []
+        self.kinds, self.parents = [""], [0]  # of the containers; 0 is the page
         self.read = self.shown = 0  # characters outside elements skipped by tag, and outside all skipped ones
-        self.named: dict[int, int] = {}
-        self.apart: set[int] = set()
+        self.named: dict[int, list[int]] = {}  # elements skipped by name: the next one around, characters, tags, articles
         self.inner: set[int] = set()
+        self.doubtful: set[int] = set()
         self._wrappers = wrappers
         self._started = 0
-        self._marks: list[tuple[int, int]] = []  # depth and number of skipped elements, 0 if by tag
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.kinds: dict[int, str] = {}
         self._open: list[tuple[str, int]] = []
-        self._within: tuple[int, ...] = ()
-        self._skip_from: int | None = None
+        self._count: Counter[str] = Counter()
+        self._within = 0
+        self._marks: list[tuple[int, int]] = []  # depth and number of skipped elements, 0 if by tag
+        self._by_tag = 0
         self._text: list[str] = []
         self._tags = 0
 
@@ -68,12 +84,30 @@ class _Lines(HTMLParser):
         self._text = []
 
     def _close(self, depth: int) -> None:
-        del self._open[depth:]
+        while len(self._open) > depth:
+            tag, number = self._open.pop()
+            self._count[tag] -= 1
+            if number:
+                self._within = self.parents[number]
         while self._marks and self._marks[-1][0] >= depth:
-            self._marks.pop()
-        self._within = tuple(n for _, n in self._open if n)
-        if self._skip_from is not None and depth <= self._skip_from:
-            self._skip_from = None
+            self._by_tag -= self._marks.pop()[1] == 0
+
+    def _skip(self, tag: str, attrs) -> None:
+        """Leave the element that starts now out, if its tag or its names say so."""
+        article = self._count["article"] > 0
+        if tag in SKIPPED and not (tag == "header" and article):
+            self._marks.append((len(self._open), 0))
+            self._by_tag += 1
+            return
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        if not names or tag in ("html", "body", "main") or self._started in self._wrappers or not SKIPPED_NAMES.search(names):
+            return
+        self.named[self._started] = [self._marks[-1][1] if self._marks else 0, 0, 0, 0]
+        if article:
+            self.inner.add(self._started)
+            if not SKIPPED_NAMES.search(DOUBTFUL_NAMES.sub(" ", names)):
+                self.doubtful.add(self._started)
+        self._marks.append((len(self._open), self._started))
 
     def handle_starttag(self, tag, attrs):
         self._tags += 1
@@ -82,60 +116,73 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         if tag in VOID and tag != "hr":
             return
-        named = bool(attrs) and any(k in ("class", "id", "role") and v and SKIPPED_NAMES.search(v) for k, v in attrs)
-        named = named and tag not in ("html", "body", "main") and self._started not in self._wrappers
-        skipped = tag in SKIPPED or named
-        if tag in INLINE and not skipped:
-            return
         if tag not in INLINE:
             self.flush()
             if self._open and self._open[-1][0] == "p":  # a block ends an open paragraph
                 self._close(len(self._open) - 1)
         if tag == "hr":
             return
+        before = len(self._marks)
+        self._skip(tag, attrs)
+        if self._marks and not self._by_tag:
+            self.named[self._marks[-1][1]][2] += 1
+            self.named[self._marks[-1][1]][3] += tag in ("article", "main")
+        if tag in INLINE and len(self._marks) == before:
+            return
         number = 0
         if tag in CONTAINERS:
-            number = len(self.kinds) + 1
-            self.kinds[number] = tag
-        if skipped:
-            self._marks.append((len(self._open), 0 if tag in SKIPPED else self._started))
-            if any(t == "article" for t, _ in self._open):
-                self.inner.add(self._started)
-            if self._skip_from is None:
-                self._skip_from = len(self._open)
-        if tag in ("article", "main") and all(n for _, n in self._marks):
-            self.apart.update(n for _, n in self._marks)
+            number = len(self.kinds)
+            self.kinds.append(tag)
+            self.parents.append(self._within)
+            self._within = number
         self._open.append((tag, number))
-        if number:
-            self._within = (*self._within, number)
+        self._count[tag] += 1
 
     def handle_endtag(self, tag):
         self._tags += 1
         if tag not in INLINE:
             self.flush()
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth][0] == tag:
-                self._close(depth)
-                break
+        if self._count[tag]:
+            depth = len(self._open) - 1
+            while self._open[depth][0] != tag:
+                depth -= 1
+            self._close(depth)
 
     def handle_data(self, data):
-        if self._skip_from is None:
+        if not self._marks:
             self._text.append(data)
-        if all(n for _, n in self._marks):
+        if not self._by_tag:
             size = len(data.strip())
             self.read += size
-            self.shown += 0 if self._marks else size
-            for _, n in self._marks:
-                self.named[n] = self.named.get(n, 0) + size
+            if self._marks:
+                self.named[self._marks[-1][1]][1] += size
+            else:
+                self.shown += size
+
+    def inside(self, kinds: tuple[str, ...]) -> list[bool]:
+        """Whether each container is one of ``kinds`` or lies in one."""
+        found = [False]
+        for kind, parent in zip(self.kinds[1:], self.parents[1:], strict=True):
+            found.append(kind in kinds or found[parent])
+        return found
 
     def wrappers(self) -> frozenset[int]:
-        """Elements left out by name that hold most of the page's text, or an article longer than what is shown.
+        """Elements left out by name that are to be kept.
 
-        If an article stands outside them, only those within an article count, so long comments below it stay out.
+        They hold most of the page's text, or an article longer than what is shown; if an article stands
+        outside them, only those within it count, so long comments below it stay out. Parts of an
+        article with a doubtful name are kept if they read like text.
         """
-        article = any(self.kinds[n] == "article" for _, _, within in self.lines for n in within)
-        return frozenset(n for n, size in self.named.items() if (n in self.inner or not article)
-                         and (2 * size > self.read or n in self.apart and size > self.shown))
+        for n in sorted(self.named, reverse=True):  # inner elements add to those around them
+            around, *sums = self.named[n]
+            if around:
+                self.named[around][1:] = [x + y for x, y in zip(self.named[around][1:], sums, strict=True)]
+        inside = self.inside(("article",))
+        article = any(inside[within] for _, _, within in self.lines)
+        return frozenset(
+            n for n, (_, size, tags, articles) in self.named.items()
+            if (n in self.inner or not article) and (2 * size > self.read or articles and size > self.shown)
+            or n in self.doubtful and size >= TEXT_RATIO * tags)
 
 
 def _parsed(html: str) -> _Lines:
@@ -151,6 +198,17 @@ def _parsed(html: str) -> _Lines:
         wrappers |= more
 
 
+def _outside_lists(ratios: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Whether each line is outside the long runs of low ratios between or beside the content clusters."""
+    low = ratios < TEXT_RATIO
+    low[content] = False
+    turns = np.flatnonzero(np.diff(low, prepend=False, append=False))
+    kept = np.ones(len(ratios), bool)
+    for start, end in turns.reshape(-1, 2):
+        kept[start:end] = end - start <= SHORT_RUN
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if there is none.
 
@@ -164,27 +222,30 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(np.pad(ratios, len(_STEPS) // 2, mode="edge"), _GAUSSIAN, "valid")
     content = np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))
 
-    weight: dict[int, int] = {}
+    weight = [0] * len(parser.kinds)
     for i in content:
-        for n in lines[i][2]:
-            weight[n] = weight.get(n, 0) + len(lines[i][0])
-    articles = [n for n in weight if parser.kinds[n] in ("article", "main")]
+        weight[lines[i][2]] += len(lines[i][0])
+    for n in range(len(weight) - 1, 0, -1):
+        weight[parser.parents[n]] += weight[n]
+    articles = [n for n, kind in enumerate(parser.kinds) if weight[n] and kind in ("article", "main")]
     if articles:
         best = max(articles, key=lambda n: (weight[n], parser.kinds[n] == "article", n))
-        chosen = [text for text, _, within in lines if best in within]
-    else:
-        # the smallest element with all of the content; without one, the stretch of content
-        total = sum(len(lines[i][0]) for i in content)
-        best = max((n for n in weight if weight[n] == total), default=None)
-        if best is None or parser.kinds[best] in ("body", "html"):
-            chosen = [text for text, _, _ in lines[content[0]:content[-1] + 1]]
-        else:
-            chosen = [text for text, _, within in lines if best in within]
+    else:  # the smallest element with all of the content
+        best = max(n for n, size in enumerate(weight) if size == weight[0])
+    chosen = [n == best for n in range(len(weight))]
+    for n in range(best + 1, len(weight)):
+        chosen[n] = chosen[parser.parents[n]]
+    kept_lines = np.ones(len(lines), bool) if articles else _outside_lists(ratios, content)
+    chosen = [text for (text, _, within), kept in zip(lines, kept_lines, strict=True) if chosen[within] and kept]
     return "\n\n".join(chosen)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``html`` replaced by its main ``text`` and that text's length ``n_chars``."""
+    """``pages`` with ``html`` replaced by its main ``text`` and that text's length ``n_chars``.
+
+    Null and empty pages, and pages without text, give an empty text. Repeated rows are read alike;
+    input columns named ``text`` or ``n_chars`` give way.
+    """
 
     def extract(part: pa.RecordBatch) -> dict:
         texts = [main_text(x) for x in part.column("html").to_pylist()]

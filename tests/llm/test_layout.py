@@ -190,3 +190,31 @@ def test_main_text_leaves_out_long_comments_and_teasers():
     text, more = (" ".join(prose(i, n).split()) for i, n in ((3, 80), (4, 300)))
     assert main_text(f"<main><article><p>{text}</p></article><div id=comments><p>{more}</p></div></main>") == text
     assert main_text(f"<div><p>{more}</p></div><div class=related><article><p>{text}</p></article></div>") == more
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    text = [" ".join(prose(i, 40).split()) for i in range(5)]
+    page = (f"<header>Site name</header><article><header><h1>{text[0]}</h1><nav><a>Back</a></nav></header><p>{text[1]}</p>"
+            f"<section class='related work'><p>{text[2]}</p></section><blockquote class=share>{text[3]}</blockquote>"
+            "<div class=share><a>Mail</a> <a>Print</a> <a>Post</a></div><div class=ad>Buy this and that and more of it now</div>"
+            f"<p>{text[4]}</p></article>")
+    assert main_text(page) == "\n\n".join(text)
+
+
+def test_ratios_leave_out_links_between_paragraphs(monkeypatch):
+    text = [" ".join(prose(i, 60).split()) for i in range(8)]
+    links = "<ul>" + "".join(f"<li><a href=/{i}><span>Page {i}</span></a></li>" for i in range(12)) + "</ul>"
+    page = f"<body><div>{''.join(f'<p>{x}</p>' for x in text[:4])}{links}{''.join(f'<p>{x}</p>' for x in text[4:])}</div></body>"
+    found = main_text(page).split("\n\n")
+    assert [x for x in found if not x.startswith("Page")] == text
+    assert len(found) <= len(text) + 4  # a link beside a paragraph may stay
+
+
+def test_time_grows_with_the_page_however_deep_it_nests():
+    import time
+
+    text = " ".join(prose(1, 60).split())
+    for start in ("<div>", "<div class=sidebar>", "<article><div class=related>", "<section></p>"):
+        begun = time.perf_counter()
+        main_text(start * 50_000 + f"<p>{text}</p>")
+        assert time.perf_counter() - begun < 10
