@@ -2,10 +2,14 @@
 
 Of every six consecutive 5-word hashes the smallest is kept as a fingerprint. Two texts that share
 ten words in a row see the same six hashes there, so they keep at least one fingerprint in common:
-no shared span of ten words or more is missed. Documents and benchmark items are joined on
-fingerprints, and each hit is then extended to all the words of the document that lie in a
-ten-word window of the item. An item of fewer than ten words is a single window; its one hash
-is looked for at every place.
+no shared span of ten words or more is missed. Each fingerprint hit is extended to the ten-word windows
+around it. These are joined with the benchmark's distinct windows, and all words in a window that
+stands in both are hit. An item of fewer than ten words is a single window; its one hash is looked
+for at every place.
+
+The join yields at most one row per window of a document, however many items hold that window. Windows
+that the same items share carry one number for the whole list of items, which is looked up last, once
+for each combination of such numbers.
 
 A fixed-size bit table of the benchmark's fingerprints travels to the documents first, so only
 documents that may be hit enter a shuffle with their text, however large the benchmark is.
@@ -106,55 +110,60 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
         run = Run(part.column("text"))
         words, counts = _words(run)
         found = [fingerprints(words, counts), *[windows(words, counts, n) for n in sizes]]
-        marks, at = (np.concatenate(x) for x in zip(*found, strict=True))
-        place = marks & np.uint64((1 << TABLE_BITS) - 1)
-        there = (table.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-        marks, at = marks[there], at[there]
+        there = []
+        for marks, _ in found:
+            place = marks & np.uint64((1 << TABLE_BITS) - 1)
+            there.append((table.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0)
+        around = np.zeros(len(words) + 1, np.int64)  # windows that hold a fingerprint found
+        hits = found[0][1][there[0]]
+        np.add.at(around, np.maximum(hits - GRAMS_PER_WINDOW + 1, 0), 1)
+        np.add.at(around, hits + 1, -1)
+        spans, at = windows(words, counts, SPAN) if len(hits) else found[0]
+        near = np.cumsum(around)[at] > 0
+        spans = np.concatenate([spans[near], *[m[t] for (m, _), t in zip(found[1:], there[1:], strict=True)]])
+        at = np.concatenate([at[near], *[a[t] for (_, a), t in zip(found[1:], there[1:], strict=True)]])
         order = np.argsort(at, kind="stable")
         per = np.bincount(np.searchsorted(np.cumsum(counts), at, "right"), minlength=len(run))
-        return {"n_words": counts.astype(np.int64), "marks": _lists(marks[order], per),
+        return {"n_words": counts.astype(np.int64), "spans": _lists(spans[order], per),
                 "passage": part.column("text").take(pa.array(np.arange(len(part)), mask=per == 0))}
 
     kept = [c for c in (docs.columns if keep is None else keep) if c not in _ADDED]
     kept = kept if "doc_id" in kept else ["doc_id", *kept]
+    longs = T.ArrayType(T.LongType())
     probed = cut(map_texts(docs, probe, fields(
-        ("n_words", T.LongType()), ("marks", T.ArrayType(T.LongType())), ("passage", T.StringType())), keep=kept))
-
-    pairs = (probed.where("size(marks) > 0").select("doc_id", F.explode(F.array_distinct("marks")).alias("mark"))
-             .join(items.select(F.explode("marks").alias("mark"), "item", "size", "spans"), "mark")
-             .drop("mark").distinct())
-    evidence = pairs.groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_list(F.struct("item", "size", "spans")).alias("evidence"))
-    joined = probed.join(evidence, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of", "marks")
+        ("n_words", T.LongType()), ("spans", longs), ("passage", T.StringType())), keep=kept)
+        .withColumn("row", F.monotonically_increasing_id()))
+
+    known = cut(items.select("item", F.explode("spans").alias("span")).groupBy("span")
+                .agg(F.sort_array(F.collect_set("item")).alias("items")).withColumn("group", F.xxhash64("items")))
+    evidence = cut(probed.where("size(spans) > 0").select("row", F.explode(F.array_distinct("spans")).alias("span"))
+                   .join(known.select("span", "group"), "span").groupBy("row")
+                   .agg(F.collect_list("span").alias("evidence"), F.sort_array(F.collect_set("group")).alias("groups")))
+    named = (evidence.select("groups").distinct().select("groups", F.explode("groups").alias("group"))
+             .join(known.select("group", "items").dropDuplicates(["group"]), "group").groupBy("groups")
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+    joined = probed.drop("spans").join(evidence.join(named, "groups").drop("groups"), "row", "left").withColumn(
+        "items", F.coalesce("items", F.array().cast("array<string>")))
 
     def extend(part: pa.RecordBatch) -> dict:
-        n_hit, found = np.zeros(len(part), np.int64), [[] for _ in range(len(part))]
+        n_hit = np.zeros(len(part), np.int64)
         rows = np.flatnonzero(part.column("evidence").is_valid().to_numpy(zero_copy_only=False))
         some = part.take(pa.array(rows))
         words, counts = _words(Run(some.column("passage")))
-        ends = np.cumsum(counts)
-        for row, end, count, evidence in zip(rows, ends, counts, some.column("evidence"), strict=True):
-            own = words[end - count:end]
-            grams: dict[int, np.ndarray] = {}
+        for row, end, count, spans in zip(rows, np.cumsum(counts), counts, some.column("evidence"), strict=True):
+            own, spans = words[end - count:end], spans.values.to_numpy().view(np.uint64)
             cover = np.zeros(count + 1, np.int64)
-            for item in evidence.as_py():
-                size = item["size"]
-                if count < size:
-                    continue
-                if size not in grams:
-                    grams[size] = windows(own, np.array([count]), size)[0]
-                hits = np.flatnonzero(np.isin(grams[size], np.array(item["spans"], np.int64).view(np.uint64)))
-                if len(hits):
+            for size in [*sizes, SPAN]:
+                if size <= count:
+                    hits = np.flatnonzero(np.isin(windows(own, np.array([count]), size)[0], spans))
                     cover[hits] += 1
                     cover[hits + size] -= 1
-                    found[row].append(item["item"])
             n_hit[row] = np.count_nonzero(np.cumsum(cover[:-1]))
-        items = [sorted({x for x in names if x is not None}) for names in found]
-        return {"n_hit": n_hit, "items": pa.array(items, pa.list_(pa.string())), "contaminated": n_hit > 0}
+        return {"n_hit": n_hit, "contaminated": n_hit > 0}
 
-    return map_texts(joined, extend, fields(
-        ("n_hit", T.LongType()), ("items", T.ArrayType(T.StringType())), ("contaminated", T.BooleanType())),
-        text="passage", keep=[*kept, "n_words"], also=["evidence"])
+    found = map_texts(joined, extend, fields(("n_hit", T.LongType()), ("contaminated", T.BooleanType())),
+                      text="passage", keep=[*kept, "n_words", "items"], also=["evidence"])
+    return found.select(*kept, "n_words", "n_hit", "items", "contaminated")
 
 
-_ADDED = {"n_words", "n_hit", "items", "contaminated", "marks", "passage", "evidence", "of"}
+_ADDED = {"n_words", "n_hit", "items", "contaminated", "spans", "passage", "evidence", "row"}

@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from ingot.llm import license_scan, quality_rules
+from ingot.llm import decontamination, license_scan, quality_rules
 from ingot.llm.decontamination import find_contamination
 from ingot.llm.url_filter import Matcher, SiteRule, judge_urls
 from tests.llm.samples import ODD, frame, prose, words
@@ -85,6 +85,18 @@ def test_contamination_finds_every_shared_window(spark):
     assert find_contamination(docs.where("false"), benchmark).count() == 0
 
 
+def test_items_with_a_common_opening_cost_one_row_per_window(spark, monkeypatch):
+    opening, joined = " ".join(words(prose(7777, 15))), []
+    benchmark = spark.createDataFrame([(i, f"{opening} {prose(1000 + i, 12)}") for i in range(2000)], "item_id long, text string")
+    docs = frame(spark, [f"{prose(i, 20)} {opening} {prose(i + 50, 20)}" for i in range(40)] + [prose(99, 50)])
+    cut = decontamination.cut
+    monkeypatch.setattr(decontamination, "cut", lambda df: joined.append(cut(df)) or joined[-1])
+    found = find_contamination(docs, benchmark).collect()
+    assert [(r.n_hit, len(r["items"])) for r in found] == [(15, 2000)] * 40 + [(0, 0)]
+    evidence, = (df for df in joined if "evidence" in df.columns)
+    assert evidence.selectExpr("max(size(evidence))", "count(*)").first() == (6, 40)
+
+
 def test_license_blocks_match_brute_force(spark):
     templates = license_scan.TEMPLATES
     lines = [prose(i, 9) for i in range(5)]
