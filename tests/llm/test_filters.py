@@ -88,7 +88,7 @@ def test_contamination_finds_every_shared_window(spark):
 def test_items_with_a_common_opening_cost_one_row_per_window(spark, monkeypatch):
     opening, joined = " ".join(words(prose(7777, 15))), []
     benchmark = spark.createDataFrame([(i, f"{opening} {prose(1000 + i, 12)}") for i in range(2000)], "item_id long, text string")
-    docs = frame(spark, [f"{prose(i, 20)} {opening} {prose(i + 50, 20)}" for i in range(40)] + [prose(99, 50)])
+    docs = frame(spark, [f"{prose(i, 20)} {opening} zzz {prose(i + 50, 20)}" for i in range(40)] + [prose(99, 50)])
     cut = decontamination.cut
     monkeypatch.setattr(decontamination, "cut", lambda df: joined.append(cut(df)) or joined[-1])
     found = find_contamination(docs, benchmark).collect()
