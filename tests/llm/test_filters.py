@@ -91,7 +91,7 @@ def test_items_with_a_common_opening_cost_one_row_per_window(spark, monkeypatch)
     docs = frame(spark, [f"{prose(i, 20)} {opening} zzz {prose(i + 50, 20)}" for i in range(40)] + [prose(99, 50)])
     cut = decontamination.cut
     monkeypatch.setattr(decontamination, "cut", lambda df: joined.append(cut(df)) or joined[-1])
-    found = find_contamination(docs, benchmark).collect()
+    found = find_contamination(docs, benchmark).orderBy("doc_id").collect()
     assert [(r.n_hit, len(r["items"])) for r in found] == [(15, 2000)] * 40 + [(0, 0)]
     evidence, = (df for df in joined if "evidence" in df.columns)
     assert evidence.selectExpr("max(size(evidence))", "count(*)").first() == (6, 40)
