@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ WINDOW = 1024
 END = 0
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker keeps; it starts anew when full (some 40 MB).
-KEPT_WORDS = 200_000
+#: Words whose ids a worker keeps; it starts anew when full (some 20 MB).
+KEPT_WORDS = 100_000
 #: White-space characters in a row that are left to the slower encoder.
 LONG_BLANK = 10_000
 
@@ -56,17 +56,23 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(vocabulary, encoding="utf-8") as file:
             spec = json.load(file)
         added = {token["content"] for token in spec["added_tokens"]}
         ranks = _token_bytes({token: number for token, number in spec["model"]["vocab"].items() if token not in added})
         self._ids = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._whole = Tokenizer.from_file(vocabulary)
+        self._vocabulary = vocabulary
         self._special = re.compile("|".join([rf"\s{{{LONG_BLANK}}}", *map(re.escape, added)]))
         self._known: dict[str, bytes] = {}
 
+    @cached_property
+    def _whole(self):
+        """The tokenizer of the file itself, loaded by workers that meet a text for it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._vocabulary)
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._ids(text), "<u4").tobytes()
 

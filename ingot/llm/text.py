@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes, so words, lines and shingles are found and hashed
 for thousands of documents with a few numpy passes and no loop over rows. Batches are cut into
-runs of half a megabyte, which bounds the memory of a task whatever the texts' lengths are; a
+runs of a quarter of a megabyte, which bounds the memory of a task whatever the texts' lengths are; a
 single longer text makes a run of its own.
 """
 
@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-RUN_BYTES = 1 << 19
+RUN_BYTES = 1 << 18
 #: Most bytes that Spark hands to a Python worker at once. Its default of 64 MB costs several copies a task.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -199,5 +199,6 @@ def map_texts(docs: DataFrame, add: Callable[[pa.RecordBatch], dict[str, pa.Arra
                     x = columns[f.name]
                     arrays.append(x if isinstance(x, pa.Array) else pa.array(x))
                 yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *[f.name for f in added]])
+        pa.default_memory_pool().release_unused()  # Spark keeps workers for later stages
 
     return read.mapInArrow(work, schema)
