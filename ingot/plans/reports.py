@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ingot.operators import (
     activity,
+    attribution,
     exposure,
     history,
     limits,
@@ -99,7 +100,12 @@ def daily_risk_run(spark: SparkSession, folder: str) -> DataFrame:
 def historical_var(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     valued = positions.mark_to_market(positions.net_positions(t.trades, AS_OF), t.prices)
-    return risk.historical_var(valued, t.prices, AS_OF)
+    return risk.historical_var(valued, t.prices)
+
+
+def var_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return risk.var_backtest(positions.pnl_history(t.trades, t.prices), t.prices)
 
 
 def position_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +117,11 @@ def pnl_history(spark: SparkSession, folder: str) -> DataFrame:
     return positions.pnl_history(t.trades, t.prices)
 
 
+def daily_pnl_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return attribution.daily_pnl_attribution(t.trades, t.prices)
+
+
 def realised_pnl(spark: SparkSession, folder: str) -> DataFrame:
     return realised.realised_pnl(_t(spark, folder).trades, AS_OF)
 
