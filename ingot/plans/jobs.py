@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ingot.functions.dates import as_date
 from ingot.operators import positions
 from ingot.plans.session import checkpoint_dir, configure
-from ingot.plans.tables import Tables
+from ingot.plans.tables import Tables, Warehouse
 from ingot.sources.etl import RunOptions, exists, run_etl
 from ingot.sources.feeds import FEEDS
 from ingot.sources.seed import write_dimensions, write_reference
@@ -131,6 +131,9 @@ def main(argv: list[str] | None = None) -> None:
     overrides = sub.add_parser("overrides")
     overrides.add_argument("--src", required=True)
     overrides.add_argument("--dest", required=True)
+    cube = sub.add_parser("cube")
+    cube.add_argument("--src", required=True)
+    cube.add_argument("--dest", required=True)
     export = sub.add_parser("export")
     export.add_argument("--src", required=True)
     export.add_argument("--dest", required=True)
@@ -159,6 +162,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "overrides":
         from ingot.plans.restating import store_overrides
         store_overrides(spark, Tables(spark, args.src), args.dest).show(truncate=False)
+    elif args.job == "cube":
+        from ingot.plans.dashboard import refresh_cube
+        refresh_cube(spark, Warehouse(spark, args.src), args.dest).orderBy("report_date").show(truncate=False)
     elif args.job == "export":
         export_job(spark, args.src, args.dest)
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ingot.operators import (
     activity,
     attribution,
+    cube,
     exposure,
     history,
     limits,
@@ -226,6 +227,11 @@ def slice_facts(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("trade_id", "trade_date", "desk", "book_id", "symbol", "status", "notional_usd")
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return cube.dashboard_cube(t.trades, t.pnl, t.metals)
+
+
 # Snapshot PnL -------------------------------------------------------------------------------
 
 def latest_pnl(spark: SparkSession, folder: str) -> DataFrame:

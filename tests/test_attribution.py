@@ -20,7 +20,7 @@ def trades(spark, rows):
 
 
 def prices(spark, rows):
-    return spark.createDataFrame([(day(d), s, p) for d, s, p in rows], "price_date date, symbol string, _p double").selectExpr(
+    return spark.createDataFrame([(day(d), s, float(p)) for d, s, p in rows], "price_date date, symbol string, _p double").selectExpr(
         "price_date", "symbol", "cast(_p as decimal(18,6)) spot_price")
 
 

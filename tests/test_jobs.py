@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ingot.plans import reports
 from ingot.plans.jobs import daily_risk_job, seed_job
 from ingot.plans.session import JOB_CONF, configure
-from ingot.plans.tables import Warehouse
+from ingot.plans.tables import Tables, Warehouse
 from ingot.sources.etl import RunOptions, run_etl
 from tests.conftest import feed_frame, trade_line
 
@@ -85,7 +85,7 @@ def test_breach_log_appends_each_breach_once(spark, sf_small):
 
 def test_storing_overrides_rewrites_only_their_months(spark, odd_dir, job_settings):
     from ingot.plans.restating import store_overrides
-    from ingot.plans.tables import Tables
+
     dest, given = _fresh("overrides"), Tables(spark, odd_dir)
     restated = store_overrides(spark, given, dest)
     assert _same(restated, reports.restate_overridden_pnl(spark, odd_dir))
@@ -107,7 +107,6 @@ def test_storing_overrides_rewrites_only_their_months(spark, odd_dir, job_settin
 
 def test_seeding_twice_gives_the_same_dimensions(spark, odd_dir):
     from ingot.sources.seed import write_dimensions
-    from ingot.plans.tables import Tables
     t = Tables(spark, odd_dir)
     dest = _fresh("seed")
     write_dimensions(t.metals, t.books, dest)
@@ -161,7 +160,6 @@ def test_amended_trades_move_and_never_revert(spark, job_settings):
 
 def test_export_writes_every_report_as_csv_and_json(spark, odd_dir):
     from ingot.plans.jobs import export_job
-    from ingot.plans.tables import Tables
     from ingot.sources.sinks import report_records, standard_reports
     dest = _fresh("export")
     export_job(spark, odd_dir, dest)
@@ -172,3 +170,33 @@ def test_export_writes_every_report_as_csv_and_json(spark, odd_dir):
         assert spark.read.json(f"{dest}/json/{name}").count() == df.count(), name
     records = report_records(reports_set)
     assert records.count() == sum(df.count() for df in reports_set.values())
+
+
+def test_cube_refresh_rewrites_only_what_a_load_touched(spark, odd_dir):
+    from types import SimpleNamespace
+
+    from ingot.operators.cube import dashboard_cube
+    from ingot.plans.dashboard import read_cube, refresh_cube
+    dest = _fresh("cube")
+    t = Tables(spark, odd_dir)
+    trades, pnl = t.trades.filter("trade_date < '2023-05-01'").cache(), t.pnl.filter("pnl_date < '2023-03-01'").cache()
+    amended = trades.filter("trade_date = '2023-03-15' AND status <> 'Cancelled'").limit(1).first()
+    one = f"trade_id = '{amended.trade_id}'"
+
+    def refresh(rows):
+        tables = SimpleNamespace(trades=rows, pnl=pnl, metals=t.metals)
+        days = {str(r[0]) for r in refresh_cube(spark, tables, dest).collect()}
+        assert _same(read_cube(spark, dest), dashboard_cube(rows, pnl, t.metals))
+        return days, {f: os.path.getmtime(f) for f in glob.glob(f"{dest}/dashboard_cube/*/*.parquet")}
+
+    april = trades.filter("trade_date < '2023-04-01'")
+    _, first = refresh(april)
+    days, same = refresh(april)
+    assert days == set() and same == first
+    days, later = refresh(trades)
+    assert min(days) >= "2023-04-01" and first.items() <= later.items()
+    moved = trades.withColumn("trade_date", F.expr(f"CASE WHEN {one} THEN DATE'2023-05-02' ELSE trade_date END"))
+    days, _ = refresh(moved)
+    assert days == {"2023-03-15", "2023-05-02"}
+    days, _ = refresh(trades.withColumn("status", F.expr(f"CASE WHEN {one} THEN 'Cancelled' ELSE status END")))
+    assert days == {"2023-05-02"}  # May has no facts left
