@@ -35,7 +35,9 @@ def refresh_cube(spark: SparkSession, tables: Tables, dest: str) -> DataFrame:
     cells = cube_cells(tables.trades, tables.pnl, tables.metals).checkpoint()
     stored = read_cube(spark, dest) if exists(spark, path) else cells.limit(0)
     finest = stored.filter(F.col("sliced_by") == FINEST)
-    changed = cells.exceptAll(finest).union(finest.exceptAll(cells)).select("report_date").distinct().checkpoint()
+    both = cells.withColumn("_n", F.lit(1)).union(finest.withColumn("_n", F.lit(-1)))
+    changed = (both.groupBy(*CUBE_COLUMNS).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+               .select("report_date").distinct().checkpoint())
     months = changed.select(month_key(F.col("report_date")).alias(MONTH)).distinct()
     touched = [r[0] for r in months.collect()]  # as many as the loads span months
     if touched:

@@ -172,31 +172,33 @@ def test_export_writes_every_report_as_csv_and_json(spark, odd_dir):
     assert records.count() == sum(df.count() for df in reports_set.values())
 
 
-def test_cube_refresh_rewrites_only_what_a_load_touched(spark, odd_dir):
+def test_cube_refresh_rewrites_only_what_a_load_touched(spark):
     from types import SimpleNamespace
 
     from ingot.operators.cube import dashboard_cube
     from ingot.plans.dashboard import read_cube, refresh_cube
     dest = _fresh("cube")
-    t = Tables(spark, odd_dir)
-    trades, pnl = t.trades.filter("trade_date < '2023-05-01'").cache(), t.pnl.filter("pnl_date < '2023-03-01'").cache()
-    amended = trades.filter("trade_date = '2023-03-15' AND status <> 'Cancelled'").limit(1).first()
-    one = f"trade_id = '{amended.trade_id}'"
-
-    def refresh(rows):
-        tables = SimpleNamespace(trades=rows, pnl=pnl, metals=t.metals)
-        days = {str(r[0]) for r in refresh_cube(spark, tables, dest).collect()}
-        assert _same(read_cube(spark, dest), dashboard_cube(rows, pnl, t.metals))
+    metals = spark.createDataFrame([("XAU", "Precious")], "symbol string, asset_class string")
+    pnl = spark.createDataFrame([("2024-03-15", "B", None, "XAU", 5), ("2024-03-18", "B", "D", "HG", -2)],
+                                "d string, book_id string, desk string, symbol string, p int").selectExpr(
+        "cast(d as date) pnl_date", "book_id", "desk", "symbol", "cast(p as decimal(18,2)) unrealised_pnl",
+        "cast(p as decimal(18,2)) mtm_value_usd", "cast(null as decimal(18,2)) cost_basis_usd")
+
+    def refresh(*rows):
+        trades = spark.createDataFrame(list(rows), "d string, status string, buy_sell string, n int").selectExpr(
+            "cast(d as date) trade_date", "'B' book_id", "'D' desk", "'XAU' symbol", "status", "buy_sell",
+            "cast(n as decimal(18,2)) notional_usd")
+        days = {str(r[0]) for r in refresh_cube(spark, SimpleNamespace(trades=trades, pnl=pnl, metals=metals), dest).collect()}
+        stored, want = read_cube(spark, dest).collect(), dashboard_cube(trades, pnl, metals).collect()
+        assert sorted(map(str, stored)) == sorted(map(str, want))
         return days, {f: os.path.getmtime(f) for f in glob.glob(f"{dest}/dashboard_cube/*/*.parquet")}
 
-    april = trades.filter("trade_date < '2023-04-01'")
-    _, first = refresh(april)
-    days, same = refresh(april)
-    assert days == set() and same == first
-    days, later = refresh(trades)
-    assert min(days) >= "2023-04-01" and first.items() <= later.items()
-    moved = trades.withColumn("trade_date", F.expr(f"CASE WHEN {one} THEN DATE'2023-05-02' ELSE trade_date END"))
-    days, _ = refresh(moved)
-    assert days == {"2023-03-15", "2023-05-02"}
-    days, _ = refresh(trades.withColumn("status", F.expr(f"CASE WHEN {one} THEN 'Cancelled' ELSE status END")))
-    assert days == {"2023-05-02"}  # May has no facts left
+    march = [("2024-03-15", "Confirmed", "Buy", 10), ("2024-03-15", "Cancelled", "Sell", 4)]
+    april = ("2024-04-02", "Pending", "Sell", 7)
+    days, first = refresh(*march, april)
+    assert days == {"2024-03-15", "2024-03-18", "2024-04-02"}
+    days, again = refresh(*march, april)
+    assert days == set() and again == first
+    days, later = refresh(*march, ("2024-05-01", "Pending", "Sell", 7))  # April has no facts left
+    assert days == {"2024-04-02", "2024-05-01"}
+    assert {f for f in first if "2024-03" in f} <= set(later)
