@@ -27,6 +27,7 @@ def trade_price_anomalies(spark, folder):
 
 REPORTS = (
     "pnl_history",
+    "position_history",
 )
 
 
@@ -36,3 +37,7 @@ def test_trade_lines_are_shuffled_by_trade_alone(spark, odd_dir, report):
     plan = plan_of(query(spark, odd_dir))
     assert trade_shuffles(plan) >= 1
     assert "hashpartitioning(source_file" not in plan
+
+
+def test_a_position_history_reads_the_trades_once(spark, odd_dir):
+    assert plan_of(reports.position_history(spark, odd_dir)).count("FileScan") == 1
