@@ -41,3 +41,9 @@ def test_trade_lines_are_shuffled_by_trade_alone(spark, odd_dir, report):
 
 def test_a_position_history_reads_the_trades_once(spark, odd_dir):
     assert plan_of(reports.position_history(spark, odd_dir)).count("FileScan") == 1
+
+
+def test_the_breach_log_shuffles_the_trades_once(spark, odd_dir):
+    found = reports.breach_log(spark, odd_dir)
+    found.collect()
+    assert trade_shuffles(plan_of(found)) == 1
