@@ -2,31 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.plans.session import shared_folder
+
 #: Most rows of a narrow table that are sent whole to every executor (some 100 MB there).
 BROADCAST_ROWS = 2_000_000
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that all executors share, from the session's ``spark.checkpoint.dir``.
-
-    Only a local session without one gets a new temporary folder; on a cluster that is an error.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoint-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
-
-
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so that a lost executor loses nothing."""
     shared_folder(df.sparkSession)

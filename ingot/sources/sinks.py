@@ -12,14 +12,15 @@ def standard_reports(tables) -> dict[str, DataFrame]:
     ``tables`` is an ``ingot.plans.tables.Tables`` over a folder of feeds.
     """
     from ingot.operators import activity, exposure, market, pnl
+    trades = tables.written_trades
     return {
         "pnl_by_metal": pnl.pnl_by_metal(tables.pnl),
-        "concentration_tiers": exposure.concentration_tiers(tables.trades),
+        "concentration_tiers": exposure.concentration_tiers(trades),
         "rolling_volatility": market.rolling_volatility(tables.prices),
         "volatility_summary": market.volatility_summary(tables.prices),
-        "monthly_activity": activity.monthly_activity(tables.trades),
-        "top_counterparties": exposure.top_counterparties(tables.trades, 10),
-        "trades": tables.trades,
+        "monthly_activity": activity.monthly_activity(trades),
+        "top_counterparties": exposure.top_counterparties(trades, 10),
+        "trades": trades,
         "price_history": tables.prices,
         "pnl_daily": tables.pnl,
     }

@@ -47,3 +47,9 @@ def test_the_breach_log_shuffles_the_trades_once(spark, odd_dir):
     found = reports.breach_log(spark, odd_dir)
     found.collect()
     assert trade_shuffles(plan_of(found)) == 1
+
+
+def test_an_export_loads_the_trades_once(spark, odd_dir):
+    exported = reports.export_reports(spark, odd_dir)
+    assert trade_shuffles(plan_of(exported)) == 0
+    assert exported.filter("report = 'trades'").count() == reports.load_trade_feed(spark, odd_dir).count()
