@@ -28,6 +28,7 @@ def trade_price_anomalies(spark, folder):
 REPORTS = (
     "pnl_history",
     "position_history",
+    "position_breaks",
 )
 
 
