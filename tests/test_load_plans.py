@@ -29,6 +29,7 @@ REPORTS = (
     "pnl_history",
     "position_history",
     "position_breaks",
+    "trade_price_anomalies",
 )
 
 
