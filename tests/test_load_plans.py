@@ -30,6 +30,7 @@ REPORTS = (
     "position_history",
     "position_breaks",
     "trade_price_anomalies",
+    "constraint_violations",
 )
 
 
