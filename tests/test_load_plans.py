@@ -31,6 +31,7 @@ REPORTS = (
     "position_breaks",
     "trade_price_anomalies",
     "constraint_violations",
+    "var_backtest",
 )
 
 
