@@ -32,6 +32,7 @@ REPORTS = (
     "trade_price_anomalies",
     "constraint_violations",
     "var_backtest",
+    "realised_pnl",
 )
 
 
