@@ -33,6 +33,7 @@ REPORTS = (
     "constraint_violations",
     "var_backtest",
     "realised_pnl",
+    "monthly_activity",
 )
 
 
