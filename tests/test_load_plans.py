@@ -34,6 +34,7 @@ REPORTS = (
     "var_backtest",
     "realised_pnl",
     "monthly_activity",
+    "exposure_kpis",
 )
 
 
