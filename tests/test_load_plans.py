@@ -35,6 +35,7 @@ REPORTS = (
     "realised_pnl",
     "monthly_activity",
     "exposure_kpis",
+    "trade_kpis",
 )
 
 
