@@ -36,6 +36,7 @@ REPORTS = (
     "monthly_activity",
     "exposure_kpis",
     "trade_kpis",
+    "trader_scorecard",
 )
 
 
