@@ -37,6 +37,7 @@ REPORTS = (
     "exposure_kpis",
     "trade_kpis",
     "trader_scorecard",
+    "open_exposure",
 )
 
 
