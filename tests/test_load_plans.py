@@ -38,6 +38,7 @@ REPORTS = (
     "trade_kpis",
     "trader_scorecard",
     "open_exposure",
+    "settlement_ladder",
 )
 
 
