@@ -39,6 +39,7 @@ REPORTS = (
     "trader_scorecard",
     "open_exposure",
     "settlement_ladder",
+    "book_concentration",
 )
 
 
