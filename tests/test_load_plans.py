@@ -40,6 +40,7 @@ REPORTS = (
     "open_exposure",
     "settlement_ladder",
     "book_concentration",
+    "book_share",
 )
 
 
