@@ -41,6 +41,7 @@ REPORTS = (
     "settlement_ladder",
     "book_concentration",
     "book_share",
+    "exposure_matrix",
 )
 
 
