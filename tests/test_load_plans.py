@@ -42,6 +42,7 @@ REPORTS = (
     "book_concentration",
     "book_share",
     "exposure_matrix",
+    "trade_count_mom",
 )
 
 
