@@ -43,6 +43,7 @@ REPORTS = (
     "book_share",
     "exposure_matrix",
     "trade_count_mom",
+    "leading_counterparty",
 )
 
 
