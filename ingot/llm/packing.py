@@ -26,13 +26,11 @@ WINDOW = 1024
 END = 0
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker keeps; it starts anew when full (some 20 MB).
-KEPT_WORDS = 100_000
 #: White-space characters in a row that are left to the slower encoder.
 LONG_BLANK = 10_000
 
 _PIECES = "doc_id {}, start long, length long, ids_crc32 long, doc_tokens long"
-_JOINED_SPACE = re.compile(r" \s")
+_BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
 
 
 def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -48,7 +46,7 @@ def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit bytes, with frequent words encoded once.
+    """Token ids as little-endian 32-bit bytes.
 
     tiktoken gives the ids of ``tokenizers`` in a third of the time, but knows no added tokens and runs
     out of stack on very long white space. Texts with either go to ``tokenizers`` itself.
@@ -61,10 +59,9 @@ class Encoder:
             spec = json.load(file)
         added = {token["content"] for token in spec["added_tokens"]}
         ranks = _token_bytes({token: number for token, number in spec["model"]["vocab"].items() if token not in added})
-        self._ids = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._vocabulary = vocabulary
-        self._special = re.compile("|".join([rf"\s{{{LONG_BLANK}}}", *map(re.escape, added)]))
-        self._known: dict[str, bytes] = {}
+        self._added = sorted(added)
 
     @cached_property
     def _whole(self):
@@ -73,27 +70,16 @@ class Encoder:
 
         return Tokenizer.from_file(self._vocabulary)
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._ids(text), "<u4").tobytes()
+    def _needs_whole(self, text: str) -> bool:
+        # White space that long covers one of every LONG_BLANK characters.
+        if any(c.isspace() for c in text[LONG_BLANK - 1::LONG_BLANK]) and _BLANK.search(text):
+            return True
+        return any(token in text for token in self._added)
 
     def __call__(self, text: str) -> bytes:
-        if self._special.search(text):
+        if self._needs_whole(text):
             return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        # A single space before a word always starts a new token, so words can be encoded apart
-        # unless white space meets white space.
-        if _JOINED_SPACE.search(text):
-            return self._encode(text)
-        first, *words = text.split(" ")
-        known = self._known
-        found = [self._encode(first)]
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= KEPT_WORDS:
-                    known.clear()
-                ids = known[word] = self._encode(" " + word)
-            found.append(ids)
-        return b"".join(found)
+        return self._fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=1)
