@@ -15,7 +15,9 @@ classes. Texts that are already in one class are not compared again.
 
 A text may be linked to others than its hubs. So the texts of buckets that still hold several classes
 are joined exactly: with the shingles of all texts in one order, rarest first, two similar texts share
-one of their first few. Only pairs that could still share enough from there on are verified.
+one of their first few. Only pairs that could still share enough are verified. A short bit map of each text
+tells how many shingles two texts differ in at least, so the many loosely similar texts of one template are
+not paired with each other.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ _LEVELS = mix(np.arange(64, dtype=np.uint64) * _LEVEL)
 _POINT = np.uint64(0xE7037ED1A0B428DB)
 #: Counters for how common shingles are. Shingles that share one are only taken for more common than they are.
 _COUNTERS = 1 << 21
+#: 64-bit words of a text's bit map.
+_MAP_WORDS = 16
 
 
 def shingles(run: Run) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +171,18 @@ def _elements(run: Run) -> tuple[np.ndarray, np.ndarray]:
     return mix(found + copy.astype(np.uint64) * _LEVEL), of
 
 
+def _bit_maps(found: np.ndarray, of: np.ndarray, texts: int) -> np.ndarray:
+    """A bit map per text, in which each of its elements turns one bit over.
+
+    What two texts share cancels out, so their maps differ in no more bits than the texts in elements.
+    """
+    bit = found >> np.uint64(64 - (64 * _MAP_WORDS - 1).bit_length())
+    word = of * _MAP_WORDS + (bit >> np.uint64(6)).astype(np.int64)
+    result = np.zeros(texts * _MAP_WORDS, np.uint64)
+    np.bitwise_xor.at(result, word, np.uint64(1) << (bit & np.uint64(63)))
+    return result
+
+
 def _element_counts(texts: DataFrame) -> np.ndarray:
     """How many elements of all texts fall to each counter."""
 
@@ -187,7 +203,10 @@ def _element_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """The elements of each text of which similar texts share one, with the number of elements from there on."""
+    """The elements of each text of which similar texts share one, with the number of elements from there on.
+
+    Each comes with the ``size`` and the bit map (``bits``) of its text.
+    """
     common = texts.sparkSession.sparkContext.broadcast(_element_counts(texts))
 
     def choose(part: pa.RecordBatch) -> dict:
@@ -200,13 +219,15 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
         chosen = (left >= SIMILARITY * size[of] - 1e-6) & (n > 1)
         offsets = np.concatenate([[0], np.cumsum(np.bincount(of[chosen], minlength=len(part)))]).astype(np.int32)
         lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x[chosen].view(np.int64))) for x in (found, left)]
-        return {"size": size, "elements": lists[0], "left": lists[1]}
+        maps = pa.array(_bit_maps(found, of, len(part)).view(np.int64))
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * _MAP_WORDS), maps)
+        return {"size": size, "bits": bits, "elements": lists[0], "left": lists[1]}
 
     longs = T.ArrayType(T.LongType())
-    chosen = map_texts(texts, choose, fields(("size", T.LongType()), ("elements", longs), ("left", longs)),
+    chosen = map_texts(texts, choose, fields(("size", T.LongType()), ("bits", longs), ("elements", longs), ("left", longs)),
                        keep=["node", "label"])
-    return (chosen.select("node", "label", "size", F.explode(F.arrays_zip("elements", "left")).alias("at"))
-            .select("node", "label", "size", F.col("at.elements").alias("element"), F.col("at.left").alias("left")))
+    return (chosen.select("node", "label", "size", "bits", F.explode(F.arrays_zip("elements", "left")).alias("at"))
+            .select("node", "label", "size", "bits", F.col("at.elements").alias("element"), F.col("at.left").alias("left")))
 
 
 def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -214,7 +235,8 @@ def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
 
     A pair is found at its first shared element. From there on the shorter text must hold more of its
     elements than the longer one, so it is looked up by fewer. What a whole group of texts has in
-    common comes last in each and is seldom among those.
+    common comes last in each and is seldom among those. Where it is, the bit maps tell most pairs that
+    differ too much.
     """
     known = members.join(labels, "node").select("band", "node", "label")
     mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -224,10 +246,12 @@ def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
     several = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     rare = rare.join(several.select("element"), "element", "left_semi")
     share = SIMILARITY / (1 + SIMILARITY)  # of both texts' elements that similar texts have in common
+    differing = " + ".join(f"bit_count(one.bits[{i}] ^ two.bits[{i}])" for i in range(_MAP_WORDS))
     one, two = rare.where(f"left >= {2 * share} * size - 1e-6").alias("one"), rare.alias("two")
     return (one.join(two, F.expr(
         "one.element = two.element and one.label <> two.label and struct(one.size, one.node) < struct(two.size, two.node) "
-        f"and least(one.left, two.left) >= {share} * (one.size + two.size) - 1e-6"))
+        f"and least(one.left, two.left) >= {share} * (one.size + two.size) - 1e-6 "
+        f"and {differing} <= {1 - 2 * share} * (one.size + two.size) + 1e-6"))
             .select(F.struct("one.node", "one.label").alias("text"), F.struct("two.node", "two.label").alias("hub")))
 
 

@@ -95,6 +95,18 @@ def test_compared_pairs_grow_with_the_groups(spark, monkeypatch):
     assert compared[1] <= 2.2 * compared[0]
 
 
+def test_differing_copies_of_one_text_are_not_all_paired(spark):
+    copied, n = prose(3, 150), 200
+    texts = [_edited(copied, 3, i) for i in range(n)]
+    similar = {(i, j) for i in range(n) for j in range(i + 1, n) if _similarity(texts[i], texts[j]) >= 0.8}
+    docs = frame(spark, texts)
+    together = docs.selectExpr("doc_id AS node", "1L AS band")
+    pairs = near_duplicates._rest(docs, together, docs.selectExpr("doc_id AS node", "doc_id AS label"))
+    found = [tuple(sorted((r.text.node, r.hub.node))) for r in pairs.collect()]
+    assert similar and similar <= set(found)
+    assert len(found) < 30 * len(similar)
+
+
 def test_shards_are_contiguous_and_balanced(spark, tmp_path):
     texts = [prose(i, 5 + i % 70) for i in range(300)] + ["copy of a text"] * 100 + [x for x in ODD if len(x or "") < 6000]
     rows = assign_shards(frame(spark, texts, size="1", shard="'x'"), 7).collect()
