@@ -17,7 +17,8 @@ A text may be linked to others than its hubs. So the texts of buckets that still
 are joined exactly: with the shingles of all texts in one order, rarest first, two similar texts share
 one of their first few. Only pairs that could still share enough are verified. A short bit map of each text
 tells how many shingles two texts differ in at least, so the many loosely similar texts of one template are
-not paired with each other.
+not paired with each other. Before that, each such text is compared with the one of a few that its bit map is
+nearest to, so that texts left over by a large class join it without being paired with all of it.
 """
 
 from __future__ import annotations
@@ -230,29 +231,40 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
             .select("node", "label", "size", "bits", F.col("at.elements").alias("element"), F.col("at.left").alias("left")))
 
 
-def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+def _rest(docs: DataFrame, members: DataFrame, labels: DataFrame, hubs: bool = False) -> DataFrame:
     """All pairs that may be similar enough among texts whose buckets still hold several classes.
 
     A pair is found at its first shared element. From there on the shorter text must hold more of its
     elements than the longer one, so it is looked up by fewer. What a whole group of texts has in
     common comes last in each and is seldom among those. Where it is, the bit maps tell most pairs that
     differ too much.
+
+    With ``hubs``, each text only meets two texts for each of its elements, and is paired with the one
+    of them whose bit map differs least.
     """
     known = members.join(labels, "node").select("band", "node", "label")
     mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     nodes = cut(known.join(mixed.select("band"), "band").select("node", "label").distinct())
     texts = cut(docs.select(F.col("doc_id").alias("node"), "text").join(small(nodes), "node"))
     rare = cut(_rare_shingles(texts))
-    several = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rare = rare.join(several.select("element"), "element", "left_semi")
+    place = F.col("node").bitwiseXOR(F.col("element"))  # differs from element to element, so the hubs do too
+    several = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                          F.min(place).alias("one"), F.max(place).alias("two")).where("low < high")
     share = SIMILARITY / (1 + SIMILARITY)  # of both texts' elements that similar texts have in common
     differing = " + ".join(f"bit_count(one.bits[{i}] ^ two.bits[{i}])" for i in range(_MAP_WORDS))
+    alike = (f"one.element = two.element and one.label <> two.label "
+             f"and {differing} <= {1 - 2 * share} * (one.size + two.size) + 1e-6")
+    pair = F.struct("one.node", "one.label").alias("text"), F.struct("two.node", "two.label").alias("hub")
+    if hubs:
+        met = rare.join(several.select("element", "one", "two"), "element").where(place.isin(F.col("one"), F.col("two")))
+        near = rare.alias("one").join(met.drop("one", "two").alias("two"), F.expr(alike))
+        return (near.select(*pair, F.expr(differing).alias("differing"))
+                .groupBy("text").agg(F.min_by("hub", F.struct("differing", "hub")).alias("hub")))
+    rare = rare.join(several.select("element"), "element", "left_semi")
     one, two = rare.where(f"left >= {2 * share} * size - 1e-6").alias("one"), rare.alias("two")
-    return (one.join(two, F.expr(
-        "one.element = two.element and one.label <> two.label and struct(one.size, one.node) < struct(two.size, two.node) "
-        f"and least(one.left, two.left) >= {share} * (one.size + two.size) - 1e-6 "
-        f"and {differing} <= {1 - 2 * share} * (one.size + two.size) + 1e-6"))
-            .select(F.struct("one.node", "one.label").alias("text"), F.struct("two.node", "two.label").alias("hub")))
+    return one.join(two, F.expr(
+        f"{alike} and struct(one.size, one.node) < struct(two.size, two.node) "
+        f"and least(one.left, two.left) >= {share} * (one.size + two.size) - 1e-6")).select(*pair)
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -304,6 +316,7 @@ def find_classes(docs: DataFrame) -> DataFrame:
                                      F.struct(F.col("first").alias("node"), F.col("first").alias("label")).alias("hub")))
     labels = _join_classes(docs, firsts, labels)
     labels = _join_classes(docs, _varied_hubs(members, labels), labels)
+    labels = _join_classes(docs, _rest(docs, members, labels, hubs=True), labels)
     labels = _join_classes(docs, _rest(docs, members, labels), labels)
     return signed.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class_id"))
 

@@ -107,6 +107,21 @@ def test_differing_copies_of_one_text_are_not_all_paired(spark):
     assert len(found) < 30 * len(similar)
 
 
+def test_texts_left_over_by_a_large_class_do_not_meet_all_of_it(spark, monkeypatch):
+    copied, n, made = prose(3, 150), 400, []
+    rest = near_duplicates._rest
+
+    def count(*args, **options):
+        pairs = rest(*args, **options).localCheckpoint()
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_rest", count)
+    classes = near_duplicates.find_classes(frame(spark, [_edited(copied, 2, i) for i in range(n)]))
+    assert classes.select("class_id").distinct().count() == 1
+    assert sum(made) < 20 * n
+
+
 def test_shards_are_contiguous_and_balanced(spark, tmp_path):
     texts = [prose(i, 5 + i % 70) for i in range(300)] + ["copy of a text"] * 100 + [x for x in ODD if len(x or "") < 6000]
     rows = assign_shards(frame(spark, texts, size="1", shard="'x'"), 7).collect()
