realised_pnl: read the trades once and look up one queue per day

Symptom: realised_pnl shuffled 333 MB out and 445 MB in for 2.4 million trade lines and parsed every line twice.
Evidence: daily totals with and without amounts came from two different plans, so the lines were validated and shuffled by trade id twice (89 and 105 MB); trades were then joined with the starts of their days.
Fix: take both sides' units and amounts from one daily frame, count places within a day from its start instead of joining, and look up only the larger queue, as the smaller one is used up and its running total is known.
Effect: at 1 GB of input CPU 1236 -> 913 s, shuffle 3.46 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.44 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 7166 -> 4324 s, shuffle 21.34 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.61 GB, longest task 67 -> 68 s, peak JVM execution memory of a task 571 -> 503 MB; with hot keys, at 1 GB of input CPU 1449 -> 1022 s, shuffle 3.44 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.43 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -19,41 +19,38 @@ AMOUNT = "decimal(36,10)"
 
 
 def _worth(trades: DataFrame, days: DataFrame, marks: DataFrame) -> DataFrame:
-    """What the first ``mark`` units of each queue were traded for, per book, side and mark.
+    """What the units up to each mark's ``start`` in its queue were traded for, with what its ``asked`` holds.
 
     A mark is first placed in its day, then in its trade there, each time by sorting marks among
     the starts of the stretches that days or trades cover: the last start below a mark is the one
     that holds it. So the work is a merge within one day of one queue, never a comparison of pairs.
+    Places within a day count from its start, so trades are not joined with their days.
     """
     queue = [*BOOK, "side"]
     merged = ["start", F.col("here").isNotNull()]  # a mark comes before a stretch that starts at it
-    day = F.struct("trade_date", F.col("before").alias("before"))
-    starts = days.select(*queue, "start", "trade_date", F.lit(None).cast("date").alias("realised_date"), day.alias("here"))
-    wanted = marks.select(*queue, F.col("mark").alias("start"), F.lit(None).cast("date").alias("trade_date"),
-                          "realised_date", F.lit(None).cast(starts.schema["here"].dataType).alias("here"))
-    w = Window.partitionBy(*queue).orderBy(*merged, "trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (starts.union(wanted).withColumn("held", F.last("here", ignorenulls=True).over(w))
-              .filter(F.col("realised_date").isNotNull())
-              .select(*queue, F.col("held.trade_date").alias("trade_date"), "start", "realised_date",
-                      F.col("held.before").alias("before")))
+    is_mark = F.col("asked").isNotNull()
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+
+    starts = days.select(*queue, "start", "trade_date", F.struct("trade_date", "start", "before").alias("here"))
+    by_queue = Window.partitionBy(*queue).orderBy(*merged, "trade_date").rowsBetween(*so_far)
+    place = (F.col("start") - F.col("held.start")).cast("decimal(28,4)")
+    placed = (starts.unionByName(marks, allowMissingColumns=True)
+              .withColumn("held", F.last("here", ignorenulls=True).over(by_queue)).filter(is_mark)
+              .select(*queue, F.col("held.trade_date").alias("trade_date"), place.alias("start"),
+                      F.struct("asked.*", F.col("held.before").alias("before")).alias("asked")))
 
     inside = Window.partitionBy(*queue, "trade_date")
-    running = inside.orderBy("trade_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = inside.orderBy("trade_id").rowsBetween(*so_far)
     amount = (F.col("quantity") * F.col("trade_price")).cast(AMOUNT)
-    begun = days.select(*queue, "trade_date", F.col("start").alias("day_start"))
-    lots = (trades.join(begun, [*queue, "trade_date"])
-            .withColumn("start", (F.col("day_start") + F.sum("quantity").over(running) - F.col("quantity")).cast("decimal(28,4)"))
-            .withColumn("here", F.struct("start", "trade_price", (F.sum(amount).over(running).cast(AMOUNT) - amount).cast(AMOUNT)
-                                         .alias("before")))
-            .select(*queue, "trade_date", "start", F.lit(None).cast("date").alias("realised_date"),
-                    F.lit(None).cast(AMOUNT).alias("before"), "here"))
-    asked = placed.select(*queue, "trade_date", "start", "realised_date", "before",
-                          F.lit(None).cast(lots.schema["here"].dataType).alias("here"))
-    found = (lots.union(asked).withColumn("held", F.last("here", ignorenulls=True).over(
-        inside.orderBy(*merged).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .filter(F.col("realised_date").isNotNull()))
+    start = (F.sum("quantity").over(running) - F.col("quantity")).cast("decimal(28,4)")
+    before = (F.sum(amount).over(running).cast(AMOUNT) - amount).cast(AMOUNT)
+    lot = F.struct(start.alias("start"), "trade_price", before.alias("before"))
+    lots = trades.select(*queue, "trade_date", lot.alias("here")).withColumn("start", F.col("here.start"))
+    found = (lots.unionByName(placed, allowMissingColumns=True)
+             .withColumn("held", F.last("here", ignorenulls=True).over(inside.orderBy(*merged).rowsBetween(*so_far)))
+             .filter(is_mark))
     part = (F.col("start") - F.col("held.start")).cast("decimal(18,4)") * F.col("held.trade_price")
-    return found.select(*queue, "realised_date", (F.col("before") + F.col("held.before") + part).cast(AMOUNT).alias("worth"))
+    return found.select(*queue, "asked.*", (F.col("asked.before") + F.col("held.before") + part).cast(AMOUNT).alias("worth"))
 
 
 def realised_pnl(trades: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -65,36 +62,42 @@ def realised_pnl(trades: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> Dat
 
     By the end of a day, as many units are matched as the smaller of both queues holds. So a day's
     proceeds are what the matched units were sold for up to that day less the same up to the day
-    before, and likewise for cost. Only those running values are looked up; no trades are paired.
+    before, and likewise for cost. The smaller queue is used up by then, so its value is the running
+    total of its days; only the value in the larger one is looked up, and no trades are paired.
     Running sums go within one day of a queue, on top of daily totals, so a book with most of
     all trades is spread over its days.
     """
     rows = (active_trades(trades).filter(F.col("trade_date") <= F.lit(as_date(as_of)))
             .select(*BOOK, F.when(is_buy(), SIDES[0]).otherwise(SIDES[1]).alias("side"), "trade_date", "trade_id",
                     "quantity", "trade_price"))
-    order = Window.partitionBy(*BOOK, "side").orderBy("trade_date")
-    earlier = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = (rows.groupBy(*BOOK, "side", "trade_date")
-            .agg(F.sum("quantity").cast("decimal(28,4)").alias("units"),
-                 F.sum(F.col("quantity") * F.col("trade_price")).cast(AMOUNT).alias("amount"))
-            .withColumn("start", (F.sum("units").over(earlier) - F.col("units")).cast("decimal(28,4)"))
-            .withColumn("before", (F.sum("amount").over(earlier).cast(AMOUNT) - F.col("amount")).cast(AMOUNT)))
-
-    so_far = Window.partitionBy(*BOOK).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = days.groupBy(*BOOK, "trade_date").agg(
-        *[F.coalesce(F.sum(F.when(F.col("side") == side, F.col("units"))), F.lit(0)).alias(side) for side in SIDES])
-    matched = (both.select(*BOOK, F.col("trade_date").alias("realised_date"),
-                           F.least(*[F.sum(side).over(so_far) for side in SIDES]).cast("decimal(28,4)").alias("mark"))
-               .withColumn("last", F.lag("mark", 1, 0).over(Window.partitionBy(*BOOK).orderBy("realised_date")))
-               .filter("mark > last"))
+    by_day = Window.partitionBy(*BOOK).orderBy("trade_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amount = F.col("quantity") * F.col("trade_price")
+    totals = {f"{name}_{side}": F.coalesce(F.sum(F.when(F.col("side") == side, value)).cast(kind), F.lit(0).cast(kind))
+              for side in SIDES for name, value, kind in (("units", F.col("quantity"), "decimal(28,4)"), ("amount", amount, AMOUNT))}
+    days = (rows.groupBy(*BOOK, "trade_date").agg(*[total.alias(name) for name, total in totals.items()])
+            .withColumns({f"all_{name}": F.sum(name).over(so_far).cast("decimal(28,4)" if name.startswith("units") else AMOUNT)
+                          for name in totals}))
+    stretches = F.array(*[F.struct(
+        F.lit(side).alias("side"), F.col(f"units_{side}").alias("units"),
+        (F.col(f"all_units_{side}") - F.col(f"units_{side}")).cast("decimal(28,4)").alias("start"),
+        (F.col(f"all_amount_{side}") - F.col(f"amount_{side}")).cast(AMOUNT).alias("before")) for side in SIDES])
+    queues = days.select(*BOOK, "trade_date", F.inline(stretches)).filter("units > 0")
 
-    marks = matched.withColumn("side", F.explode(F.array(*map(F.lit, SIDES))))
-    worth = _worth(rows, days, marks).groupBy(*BOOK, "realised_date").agg(
-        *[F.max(F.when(F.col("side") == side, F.col("worth"))).alias(side) for side in SIDES])
+    bought, sold = SIDES
+    larger = F.when(F.col("all_units_bought") > F.col("all_units_sold"), bought).otherwise(sold)
+    marks = (days.withColumn("mark", F.least("all_units_bought", "all_units_sold"))
+             .withColumn("last", F.lag("mark", 1, 0).over(by_day)).filter("mark > last")
+             .select(*BOOK, larger.alias("side"), F.col("mark").alias("start"), F.struct(
+                 F.col("trade_date").alias("realised_date"),
+                 (F.col("mark") - F.col("last")).cast("decimal(28,4)").alias("matched_quantity"),
+                 F.when(larger == bought, F.col("all_amount_sold")).otherwise(F.col("all_amount_bought")).alias("used_up"))
+                 .alias("asked")))
+    worth = _worth(rows, queues, marks)
     by_day = Window.partitionBy(*BOOK).orderBy("realised_date")
-    money = {name: F.round(F.col(side) - F.coalesce(F.lag(side).over(by_day), F.lit(0)), 2).cast(WIDE_MONEY)
-             for name, side in (("proceeds_usd", "sold"), ("cost_usd", "bought"))}
-    return (matched.join(worth, [*BOOK, "realised_date"])
-            .select("realised_date", *BOOK, (F.col("mark") - F.col("last")).cast("decimal(28,4)").alias("matched_quantity"),
-                    *[c.alias(name) for name, c in money.items()])
+    money = {}
+    for name, side in (("proceeds_usd", sold), ("cost_usd", bought)):
+        value = F.when(F.col("side") == side, F.col("worth")).otherwise(F.col("used_up"))
+        money[name] = F.round(value - F.coalesce(F.lag(value).over(by_day), F.lit(0)), 2).cast(WIDE_MONEY)
+    return (worth.select("realised_date", *BOOK, "matched_quantity", *[c.alias(name) for name, c in money.items()])
             .withColumn("realised_pnl_usd", (F.col("proceeds_usd") - F.col("cost_usd")).cast(WIDE_MONEY)))

@@ -9,6 +9,7 @@ import pytest
 from ingot.operators.anomalies import price_anomalies
 from ingot.plans import reports
 from ingot.plans.tables import Tables
+from ingot.sources.loader import load_counts
 
 
 def plan_of(df) -> str:
@@ -65,6 +66,12 @@ def test_the_breach_log_shuffles_the_trades_once(spark, odd_dir):
     assert trade_shuffles(plan_of(found)) == 1
 
 
+def test_realised_profit_shuffles_the_trades_by_id_once(spark, odd_dir):
+    found = reports.realised_pnl(spark, odd_dir)
+    found.collect()
+    assert len(set(re.findall(r"Exchange hashpartitioning\(trade_id#.*plan_id=(\d+)", plan_of(found)))) == 1
+
+
 def test_an_export_loads_the_trades_once(spark, odd_dir):
     exported = reports.export_reports(spark, odd_dir)
     assert trade_shuffles(plan_of(exported)) == 0
